@@ -143,3 +143,282 @@ def fct_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def dq_layer_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return retail_run(spark, feeds_dir).dq_layer_reconciliation
+
+
+# ---- builds -------------------------------------------------------------------
+
+def full_build(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Build and store every layer in one run, run the check suite, and report
+    the row count of each stored table."""
+    from tidemark.plans.build import build, check_build, table_sizes
+    from tidemark.session import new_workspace
+
+    configure(spark)
+    feeds = read_feeds(spark, feeds_dir)
+    ctx = last_run(feeds.runs)
+    root = new_workspace(spark, "full_build")
+    run = build(spark, feeds, ctx, root, schedule=schedule(feeds.runs))
+    check_build(run, root, ctx)
+    return table_sizes(run)
+
+
+# ---- checks -------------------------------------------------------------------
+
+def _checks():
+    from tidemark.checks import core
+    return core
+
+
+def bronze_check_suite(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The twelve bronze checks with failures and status each."""
+    from tidemark.checks.suite import run_checks
+    from tidemark.plans.check_suite import bronze_checks
+
+    run = retail_run(spark, feeds_dir)
+    tables = {n: run.table(n) for n in ["bronze_customers", "bronze_products", "bronze_orders"]}
+    return run_checks(tables, bronze_checks(run.ctx)).select(
+        "table_name", "check_name", "column_name", "failures", "status"
+    )
+
+
+def check_bronze_emails(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _checks().check_valid_email(retail_run(spark, feeds_dir).bronze_customers, "email")
+
+
+def check_negative_prices(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _checks().check_not_negative(retail_run(spark, feeds_dir).bronze_products, "unit_price")
+
+
+def check_future_orders(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    run = retail_run(spark, feeds_dir)
+    return _checks().check_not_in_future(run.bronze_orders, "order_ts", run.ctx.as_of, 1)
+
+
+def check_unique_record_hash(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _checks().check_unique(retail_run(spark, feeds_dir).bronze_orders, "_record_hash")
+
+
+TRIMMED_COLUMNS = [
+    ("silver_customers", "first_name"), ("silver_customers", "last_name"),
+    ("silver_products", "product_name"), ("silver_products", "category"),
+    ("dim_customers", "full_name"),
+]
+
+
+def check_trimmed_text(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    run = retail_run(spark, feeds_dir)
+    parts = [
+        _checks().check_trimmed(run.table(t), c).select(
+            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "failing_value", "occurrences"
+        )
+        for t, c in TRIMMED_COLUMNS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_email_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _checks().check_not_null_proportion(retail_run(spark, feeds_dir).silver_customers, "email", 0.75)
+
+
+def check_unknown_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    sc = retail_run(spark, feeds_dir).silver_customers
+    return _checks().check_not_in_set(sc, "country_code", ["XX"]).select("customer_id", "country_code")
+
+
+def check_other_channel(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    so = retail_run(spark, feeds_dir).silver_orders
+    return _checks().check_not_in_set(so, "order_channel", ["other"]).select("order_id", "order_channel")
+
+
+def check_promo_has_code(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    so = retail_run(spark, feeds_dir).silver_orders
+    return _checks().check_expression(so, ~F.col("promo_applied") | F.col("promo_code").isNotNull()).select(
+        "order_id", "promo_applied", "promo_code"
+    )
+
+
+def check_order_count_range(spark: SparkSession, feeds_dir: str, lo: int = 100, hi: int = 100_000) -> DataFrame:
+    return _checks().check_row_count_between(retail_run(spark, feeds_dir).silver_orders, lo, hi)
+
+
+def check_order_line_unique(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _checks().check_unique_combination(
+        retail_run(spark, feeds_dir).silver_order_items, ["order_id", "line_number"]
+    )
+
+
+def check_item_parents(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    run = retail_run(spark, feeds_dir)
+    items = run.silver_order_items
+    core = _checks()
+    orphans_order = core.check_relationships(items, "order_id", run.silver_orders, "order_id").select(
+        F.lit("order_id").alias("relation"), "order_id", "line_number", F.col("order_id").alias("key_value")
+    )
+    orphans_product = core.check_relationships(items, "product_id", run.silver_products, "product_id").select(
+        F.lit("product_id").alias("relation"), "order_id", "line_number", F.col("product_id").alias("key_value")
+    )
+    return orphans_order.unionByName(orphans_product)
+
+
+def check_quantity_range(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    items = retail_run(spark, feeds_dir).silver_order_items
+    return _checks().check_values_between(items, "quantity", 1, 100).select("order_id", "line_number", "quantity")
+
+
+def check_price_range(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    products = retail_run(spark, feeds_dir).silver_products
+    return _checks().check_values_between(products, "unit_price", 0.01, 10000).select("product_id", "unit_price")
+
+
+def check_dimension_shapes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tidemark.plans.check_suite import EXPECTED_CALENDAR_DAYS
+
+    run = retail_run(spark, feeds_dir)
+    core = _checks()
+    codes = core.check_length_between(run.dim_customers, "country_code", 2, 2).select(
+        F.lit("country_code_length").alias("check_name"), F.col("country_code").alias("detail")
+    )
+    days = core.check_row_count_equals(run.dim_dates, EXPECTED_CALENDAR_DAYS).select(
+        F.lit("date_count").alias("check_name"), F.col("row_count").cast("string").alias("detail")
+    )
+    return codes.unionByName(days)
+
+
+def check_fact_sum_matches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    run = retail_run(spark, feeds_dir)
+    return _checks().check_sum_matches(run.fct_order_items, "line_amount", run.fct_daily_sales, "gross_revenue", 0.01)
+
+
+def check_fact_line_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    run = retail_run(spark, feeds_dir)
+    return _checks().check_counts_match(run.fct_order_items, run.silver_order_items)
+
+
+def check_daily_reconciles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    run = retail_run(spark, feeds_dir)
+    return _checks().check_aggregate_reconciles(run.fct_daily_sales, run.fct_order_items)
+
+
+def check_no_overlap(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _checks().check_no_overlap(retail_run(spark, feeds_dir).dim_products, "product_id", "product_key")
+
+
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    from tidemark.checks.suite import store_failures
+    from tidemark.session import new_workspace
+
+    return store_failures(df, f"{new_workspace(spark, 'check_failures')}/{name}")
+
+
+def check_flatten_complete(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted orders whose flattened lines (kept or rejected) differ from the array length; stored."""
+    run = retail_run(spark, feeds_dir)
+    return _stored(spark, "check_flatten_complete",
+                   _checks().check_flatten_complete(run.silver_orders, run.int_order_items))
+
+
+def check_orders_without_lines(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted orders with no accepted line; stored. Warns on any, errors above 25 (see run_checks)."""
+    run = retail_run(spark, feeds_dir)
+    return _stored(spark, "check_orders_without_lines",
+                   _checks().check_has_children(run.silver_orders, run.silver_order_items))
+
+
+def check_quarantine_rate(spark: SparkSession, feeds_dir: str, max_pct: float = 20.0) -> DataFrame:
+    run = retail_run(spark, feeds_dir)
+    return _stored(spark, "check_quarantine_rate",
+                   _checks().check_quarantine_rate(run.dq_layer_reconciliation, max_pct))
+
+
+def check_health_bounds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    dq = retail_run(spark, feeds_dir).dq_layer_reconciliation
+    pct = F.col("rejected_pct")
+    out_of_range = dq.filter((pct < 0) | (pct > 100)).select(F.lit("pct_range").alias("check_name"), "model_name", "rejected_pct")
+    high = dq.filter(pct > 10).select(F.lit("pct_warn").alias("check_name"), "model_name", "rejected_pct")
+    return out_of_range.unionByName(high)
+
+
+def run_checks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Build and store every layer, then run all 141 declared checks; one row per check."""
+    from tidemark.plans.build import build, check_build
+    from tidemark.session import new_workspace
+
+    configure(spark)
+    feeds = read_feeds(spark, feeds_dir)
+    ctx = last_run(feeds.runs)
+    root = new_workspace(spark, "run_checks")
+    run = build(spark, feeds, ctx, root, schedule=schedule(feeds.runs))
+    return check_build(run, root, ctx)
+
+
+def publish_if_clean(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Publish fct_daily_sales only when the error-level reconciliation and rate checks pass."""
+    from tidemark.checks.suite import Publisher, publish_if_clean as gate_and_publish
+    from tidemark.plans.build import build
+    from tidemark.session import new_workspace
+
+    configure(spark)
+    feeds = read_feeds(spark, feeds_dir)
+    ctx = last_run(feeds.runs)
+    root = new_workspace(spark, "publish")
+    run = build(spark, feeds, ctx, f"{root}/build", schedule=schedule(feeds.runs))
+    core = _checks()
+    gates = {
+        "check_fact_line_count": core.check_counts_match(run.fct_order_items, run.silver_order_items),
+        "check_fact_sum_matches": core.check_sum_matches(run.fct_order_items, "line_amount", run.fct_daily_sales, "gross_revenue"),
+        "check_daily_reconciles": core.check_aggregate_reconciles(run.fct_daily_sales, run.fct_order_items),
+        "check_quarantine_rate": core.check_quarantine_rate(run.dq_layer_reconciliation, ctx.quarantine_error_pct),
+    }
+    return gate_and_publish(gates, run.fct_daily_sales, Publisher(spark, f"{root}/published/fct_daily_sales"))
+
+
+# ---- reports ------------------------------------------------------------------
+
+def _analytics():
+    from tidemark.plans import analytics
+    return analytics
+
+
+def revenue_by_category_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _analytics().revenue_by_category_month(retail_run(spark, feeds_dir).fct_order_items)
+
+
+def customer_lifetime_value(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    run = retail_run(spark, feeds_dir)
+    return _analytics().customer_lifetime_value(run.fct_order_items, run.dim_customers)
+
+
+def top_products_by_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _analytics().top_products_by_revenue(retail_run(spark, feeds_dir).fct_order_items)
+
+
+def promo_effectiveness(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _analytics().promo_effectiveness(retail_run(spark, feeds_dir).fct_order_items)
+
+
+def replay_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tidemark.plans.bronze import type_orders
+
+    run = retail_run(spark, feeds_dir)
+    return _analytics().replay_audit(run.bronze_orders, type_orders(run.feeds.orders))
+
+
+def price_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _analytics().price_changes(retail_run(spark, feeds_dir).dim_products)
+
+
+def repricing_impact(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    run = retail_run(spark, feeds_dir)
+    return _analytics().repricing_impact(run.fct_order_items, run.dim_products)
+
+
+def customer_cohorts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    run = retail_run(spark, feeds_dir)
+    return _analytics().customer_cohorts(run.fct_order_items, run.dim_customers)
+
+
+def revenue_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _analytics().revenue_anomalies(retail_run(spark, feeds_dir).fct_daily_sales)

@@ -11,7 +11,7 @@ from tidemark.context import RunContext
 from tidemark.operators.gates import label_failures
 from tidemark.operators.history import arrival_index, best_so_far, scd2_snapshot, versions_from_states
 from tidemark.plans.bronze import type_products
-from tidemark.plans.silver import PRODUCT_ORDER, PRODUCT_RULES, clean_products
+from tidemark.plans.silver import clean_products, product_order, product_rules
 
 SNAPSHOT_CHECK_COLUMNS = ["product_name", "category", "unit_price"]
 SNAPSHOT_COLUMNS = ["version_id", "product_id", *SNAPSHOT_CHECK_COLUMNS, "valid_from", "valid_to"]
@@ -40,8 +40,8 @@ def product_history(raw_products: DataFrame, runs: list[RunContext]) -> DataFram
     rows = rows.withColumn("_arrival", arrival_index(F.col("_ingested_at"), starts)).filter(
         F.col("_arrival") < len(starts)
     ).withColumn("_loaded_at", F.lit(None).cast("timestamp_ntz"))
-    states = best_so_far(rows, ["product_id"], PRODUCT_ORDER, "_arrival")
-    states = label_failures(clean_products(states), PRODUCT_RULES).withColumn(
+    states = best_so_far(rows, ["product_id"], product_order(), "_arrival")
+    states = label_failures(clean_products(states), product_rules()).withColumn(
         "_accepted", F.col("dq_failure_reason").isNull()
     )
     return versions_from_states(states, ["product_id"], SNAPSHOT_CHECK_COLUMNS, "_accepted", starts).select(

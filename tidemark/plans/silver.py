@@ -45,15 +45,17 @@ def _accepted(labelled: DataFrame) -> DataFrame:
 
 # ---- customers -------------------------------------------------------------
 
-CUSTOMER_ORDER = newest_first(
-    ["source_updated_at", "_loaded_at"], ["first_name", "last_name", "email", "country", "signup_date"]
-)
+def customer_order():
+    """Newest source time first (null newest), then newest load, then the data columns."""
+    return newest_first(
+        ["source_updated_at", "_loaded_at"], ["first_name", "last_name", "email", "country", "signup_date"]
+    )
 
 
 def label_customers(bronze: DataFrame) -> DataFrame:
     """Newest version per customer id, cleaned and labelled. A newer bad version
     hides an older good one; null ids are each kept and rejected."""
-    latest = dedupe_latest(bronze, ["customer_id"], CUSTOMER_ORDER)
+    latest = dedupe_latest(bronze, ["customer_id"], customer_order())
     cleaned = latest.select(
         "customer_id",
         clean_name("first_name").alias("first_name"),
@@ -75,7 +77,8 @@ def silver_customers(labelled: DataFrame) -> DataFrame:
 
 # ---- products --------------------------------------------------------------
 
-PRODUCT_ORDER = newest_first(["source_updated_at", "_loaded_at"], ["product_name", "category", "unit_price"])
+def product_order():
+    return newest_first(["source_updated_at", "_loaded_at"], ["product_name", "category", "unit_price"])
 
 
 def clean_products(df: DataFrame) -> DataFrame:
@@ -85,18 +88,20 @@ def clean_products(df: DataFrame) -> DataFrame:
     })
 
 
-PRODUCT_RULES = [
-    ("missing_product_id", F.col("product_id").isNull()),
-    ("missing_product_name", F.col("product_name").isNull() | (F.col("product_name") == "")),
-    ("missing_unit_price", F.col("unit_price").isNull()),
-    ("non_positive_unit_price", F.col("unit_price") <= 0),
-]
+def product_rules():
+    """Product gate, first match wins."""
+    return [
+        ("missing_product_id", F.col("product_id").isNull()),
+        ("missing_product_name", F.col("product_name").isNull() | (F.col("product_name") == "")),
+        ("missing_unit_price", F.col("unit_price").isNull()),
+        ("non_positive_unit_price", F.col("unit_price") <= 0),
+    ]
 
 
 def label_products(bronze: DataFrame) -> DataFrame:
-    latest = dedupe_latest(bronze, ["product_id"], PRODUCT_ORDER)
+    latest = dedupe_latest(bronze, ["product_id"], product_order())
     cleaned = clean_products(latest).select(*SILVER_PRODUCT_COLUMNS, *AUDIT)
-    return label_failures(cleaned, PRODUCT_RULES)
+    return label_failures(cleaned, product_rules())
 
 
 def silver_products(labelled: DataFrame) -> DataFrame:
@@ -105,7 +110,8 @@ def silver_products(labelled: DataFrame) -> DataFrame:
 
 # ---- orders ----------------------------------------------------------------
 
-ORDER_ORDER = newest_first(["order_ts", "_loaded_at"], ["payload_text"])
+def order_order():
+    return newest_first(["order_ts", "_loaded_at"], ["payload_text"])
 
 
 def label_orders(bronze: DataFrame, accepted_customers: DataFrame, ctx: RunContext) -> DataFrame:
@@ -114,7 +120,7 @@ def label_orders(bronze: DataFrame, accepted_customers: DataFrame, ctx: RunConte
     Keeps the parsed payload for flattening; superseded versions never reach
     the gate, so they are not quarantined.
     """
-    latest = dedupe_latest(bronze, ["order_id"], ORDER_ORDER)
+    latest = dedupe_latest(bronze, ["order_id"], order_order())
     payload = F.col("payload") if "payload" in bronze.columns else parse_json("payload_text")
     promo_code = fill_blank(json_field("payload", "$.promo.code"))
     extracted = latest.withColumn("payload", payload).select(
@@ -144,12 +150,14 @@ def silver_orders(labelled: DataFrame) -> DataFrame:
 
 # ---- order lines -----------------------------------------------------------
 
-ITEM_RULES = [
-    ("missing_product_id", F.col("product_id").isNull()),
-    ("missing_quantity", F.col("quantity").isNull()),
-    ("non_positive_quantity", F.col("quantity") <= 0),
-    ("unknown_or_unpriced_product", F.col("_unknown_key")),
-]
+def item_rules():
+    """Order-line gate, first match wins."""
+    return [
+        ("missing_product_id", F.col("product_id").isNull()),
+        ("missing_quantity", F.col("quantity").isNull()),
+        ("non_positive_quantity", F.col("quantity") <= 0),
+        ("unknown_or_unpriced_product", F.col("_unknown_key")),
+    ]
 
 
 def label_order_items(labelled_orders: DataFrame, accepted_products: DataFrame) -> DataFrame:
@@ -168,7 +176,7 @@ def label_order_items(labelled_orders: DataFrame, accepted_products: DataFrame)
         keep=["order_id", *ORDER_ATTRIBUTES, "_batch_id", "_loaded_at"],
     )
     flagged = flag_unknown_keys(lines, accepted_products.select("product_id"), "product_id")
-    return label_failures(flagged, ITEM_RULES).drop("_unknown_key")
+    return label_failures(flagged, item_rules()).drop("_unknown_key")
 
 
 def silver_order_items(labelled_items: DataFrame) -> DataFrame:
