@@ -422,3 +422,82 @@ def customer_cohorts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def revenue_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _analytics().revenue_anomalies(retail_run(spark, feeds_dir).fct_daily_sales)
+
+
+# ---- scheduled (incremental) runs -------------------------------------------------
+
+def _replay(spark: SparkSession, feeds_dir: str, scope, name: str, include_aborted: bool = False,
+            stop_stage: str | None = None):
+    from tidemark.plans.schedule import ScheduledPipeline, replay_stops
+    from tidemark.session import new_workspace
+
+    configure(spark)
+    feeds = read_feeds(spark, feeds_dir)
+    runs = schedule(feeds.runs, include_aborted=include_aborted)
+    pipeline = ScheduledPipeline(spark, feeds, new_workspace(spark, name), scope)
+    stops = replay_stops(runs, stop_stage) if stop_stage else None
+    return pipeline.replay(runs, stops), runs
+
+
+def bronze_orders_incremental(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bronze orders after replaying the schedule with a one-day lookback load."""
+    from tidemark.plans.schedule import BRONZE_ONLY
+
+    pipeline, _ = _replay(spark, feeds_dir, BRONZE_ONLY, "bronze_orders_incremental")
+    return pipeline.table("bronze_orders").select(*BRONZE_ORDER_COLUMNS)
+
+
+def bronze_orders_restart(spark: SparkSession, feeds_dir: str, stop_stage: str = "bronze") -> DataFrame:
+    """As the incremental load, but the aborted attempt runs and is stopped after
+    writing its output and before recording completion; its rerun then resumes."""
+    from tidemark.plans.schedule import BRONZE_ONLY
+
+    pipeline, _ = _replay(spark, feeds_dir, BRONZE_ONLY, "bronze_orders_restart",
+                          include_aborted=True, stop_stage=stop_stage)
+    return pipeline.table("bronze_orders").select(*BRONZE_ORDER_COLUMNS)
+
+
+def fct_order_items_incremental(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The fact kept run by run with a three-day lookback merge that never deletes."""
+    from tidemark.plans.gold import FACT_COLUMNS
+    from tidemark.plans.schedule import FACT_ONLY
+
+    pipeline, _ = _replay(spark, feeds_dir, FACT_ONLY, "fct_order_items_incremental")
+    return pipeline.table("fct_order_items").select(*FACT_COLUMNS)
+
+
+def scheduled_runs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Replay every scheduled run of the whole pipeline; report final table sizes."""
+    from tidemark.operators.gates import count_tables
+    from tidemark.plans.pipeline import BUILD_TABLES
+    from tidemark.plans.schedule import FULL
+
+    pipeline, _ = _replay(spark, feeds_dir, FULL, "scheduled_runs")
+    return count_tables({name: pipeline.table(name) for name in BUILD_TABLES})
+
+
+def incremental_vs_full_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per order date where the incrementally kept fact differs from a full rebuild
+    at the last run (same product history)."""
+    from tidemark.plans.schedule import FACT_ONLY, visible_full_build
+
+    pipeline, runs = _replay(spark, feeds_dir, FACT_ONLY, "incremental_vs_full_fact")
+    full = visible_full_build(spark, pipeline.feeds, runs[-1], pipeline.table("products_snapshot")).fct_order_items
+    inc = pipeline.table("fct_order_items")
+
+    def per_day(df, side):
+        return df.groupBy("order_date").agg(
+            F.count(F.lit(1)).alias(f"{side}_lines"),
+            F.sum("line_amount").cast("decimal(28,2)").alias(f"{side}_revenue"),
+        )
+    joined = per_day(full, "full").join(per_day(inc, "incremental"), "order_date", "full_outer")
+    out = joined.select(
+        "order_date",
+        F.coalesce("full_lines", F.lit(0)).cast("bigint").alias("full_lines"),
+        F.coalesce("incremental_lines", F.lit(0)).cast("bigint").alias("incremental_lines"),
+        F.coalesce("full_revenue", F.lit(0)).cast("decimal(28,2)").alias("full_revenue"),
+        F.coalesce("incremental_revenue", F.lit(0)).cast("decimal(28,2)").alias("incremental_revenue"),
+    )
+    return out.filter(
+        (F.col("full_lines") != F.col("incremental_lines")) | (F.col("full_revenue") != F.col("incremental_revenue"))
+    )

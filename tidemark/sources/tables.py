@@ -48,8 +48,8 @@ class TableStore:
     """Run-versioned tables under one root folder with a commit log.
 
     ``stage`` writes a table for a run into a fresh folder; ``commit``
-    records, atomically through Spark's job commit, which folders a run
-    produced. ``current`` follows the latest commit only.
+    records which folders a run produced with one atomic rename. ``current``
+    follows the latest commit only. The log holds one small record per run.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -69,16 +69,27 @@ class TableStore:
         self._staged[name] = path
         return out
 
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        return root.getFileSystem(conf), jvm
+
     def commit(self, run_id: int, attempt: int = 1) -> None:
+        """Record the run's tables: write the record to a hidden file, then rename it
+        into place, so a commit is either absent or complete."""
         tables = {**self._committed, **self._staged}
-        record = json.dumps({"run_id": run_id, "attempt": attempt, "tables": tables})
         seq = len(self._committed_runs)
-        (
-            self.spark.createDataFrame([(run_id, attempt, seq, record)], "run_id long, attempt int, seq int, record string")
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/_commits/seq={seq:06d}")
-        )
+        record = json.dumps({"seq": seq, "run_id": run_id, "attempt": attempt, "tables": tables})
+        fs, jvm = self._fs()
+        folder = f"{self.root}/_commits"
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{seq:06d}-{uuid.uuid4().hex[:8]}.tmp")
+        final = jvm.org.apache.hadoop.fs.Path(f"{folder}/{seq:06d}.json")
+        out = fs.create(tmp, False)
+        out.write(bytearray(record.encode("utf-8")))
+        out.close()
+        if not fs.rename(tmp, final):
+            raise RuntimeError(f"could not commit run {run_id}: {final} exists")
         self._committed = tables
         self._committed_runs.append((run_id, attempt))
         self._staged = {}
@@ -90,14 +101,15 @@ class TableStore:
     def recover(self) -> None:
         """Reload the latest commit, as a restarted process would."""
         self._staged = {}
-        try:
-            log = self.spark.read.json(f"{self.root}/_commits")
-        except Exception:
+        fs, jvm = self._fs()
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        if not fs.exists(folder):
             self._committed, self._committed_runs = {}, []
             return
-        rows = log.select("seq", "run_id", "attempt", "record").orderBy("seq").collect()
-        self._committed_runs = [(int(r["run_id"]), int(r["attempt"])) for r in rows]
-        self._committed = json.loads(rows[-1]["record"])["tables"] if rows else {}
+        log = self.spark.read.text(f"{self.root}/_commits/*.json").collect()
+        records = sorted((json.loads(r["value"]) for r in log), key=lambda r: r["seq"])
+        self._committed_runs = [(int(r["run_id"]), int(r["attempt"])) for r in records]
+        self._committed = records[-1]["tables"] if records else {}
 
     def is_committed(self, run_id: int) -> bool:
         return any(r == run_id for r, _ in self._committed_runs)
