@@ -57,9 +57,9 @@ def bronze_products(raw: DataFrame, ctx: RunContext) -> DataFrame:
     return stamp_audit(type_products(raw), PRODUCT_HASH, ctx)
 
 
-def type_orders(raw: DataFrame) -> DataFrame:
+def type_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed and hashed order rows, one per feed row, with the arrival stamp kept
-    for choosing among copies."""
+    for choosing among copies (and any ``keep`` columns passed through)."""
     store = F.col("store_code") if "store_code" in raw.columns else F.lit(None).cast("string")
     typed = raw.select(
         whole_number("order_id").alias("order_id"),
@@ -69,6 +69,7 @@ def type_orders(raw: DataFrame) -> DataFrame:
         store.alias("store_code"),
         F.col("customer_id").alias("_customer_text"),
         "_ingested_at",
+        *keep,
     )
     return typed.withColumn("_record_hash", surrogate_key(typed, ORDER_HASH))
 
