@@ -501,3 +501,32 @@ def incremental_vs_full_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return out.filter(
         (F.col("full_lines") != F.col("incremental_lines")) | (F.col("full_revenue") != F.col("incremental_revenue"))
     )
+
+
+# ---- approximate reports and forecast ----------------------------------------------
+
+def approx_daily_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tidemark.plans.approx import approx_daily_customers as run_it
+    return run_it(retail_run(spark, feeds_dir).fct_order_items)
+
+
+def approx_distinct_carts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tidemark.plans.approx import approx_distinct_carts as run_it
+    configure(spark)
+    return run_it(read_feeds(spark, feeds_dir).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tidemark.plans.approx import approx_order_value_quantiles as run_it
+    return run_it(retail_run(spark, feeds_dir).fct_order_items)
+
+
+def approx_top_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tidemark.plans.approx import approx_top_products as run_it
+    return run_it(retail_run(spark, feeds_dir).fct_order_items)
+
+
+def daily_revenue_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Next 28 days of gross revenue per channel, with a band, from the daily sales history."""
+    from tidemark.plans.forecast import daily_revenue_forecast as run_it
+    return run_it(retail_run(spark, feeds_dir).fct_daily_sales)
