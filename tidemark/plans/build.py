@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.checks.suite import run_checks, store_flagged_failures
@@ -14,6 +16,27 @@ from tidemark.sources.tables import write_clustered, write_table
 
 FACT_CLUSTER = ("order_date", ["order_id", "line_number"])
 
+# Layers grouped by dependency depth: every table depends only on earlier waves,
+# so the tables of one wave are written concurrently.
+BUILD_WAVES = [
+    ["bronze_customers", "bronze_products", "bronze_orders", "dim_dates", "products_snapshot"],
+    ["int_customers", "int_products"],
+    ["silver_customers", "silver_products"],
+    ["int_orders", "dim_customers", "dim_products"],
+    ["silver_orders", "int_order_items"],
+    ["silver_order_items", "silver_quarantine", "fct_order_items"],
+    ["fct_daily_sales"],
+    ["dq_layer_reconciliation"],
+]
+
+
+def materialize(run: RetailRun, waves: list[list[str]] = BUILD_WAVES, threads: int = 4) -> RetailRun:
+    """Store every layer wave by wave; the jobs of one wave run concurrently."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for wave in waves:
+            list(pool.map(run.table, wave))
+    return run
+
 
 def storing(root: str):
     """A keep hook writing each layer under ``root`` and continuing from the stored copy."""
@@ -31,9 +54,7 @@ def build(spark: SparkSession, feeds: Feeds, ctx: RunContext, root: str,
     """Write all fifteen tables (and the labelled stages) under ``root``."""
     run = RetailRun(spark, feeds, ctx, schedule=schedule, history=history,
                     bronze_orders=bronze_orders, keep=storing(root))
-    for name in BUILD_TABLES:
-        run.table(name)
-    return run
+    return materialize(run)
 
 
 def check_build(run: RetailRun, root: str, ctx: RunContext) -> DataFrame:

@@ -15,6 +15,7 @@ can simply run again. A run already committed is skipped.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,10 @@ from tidemark.checks.suite import run_checks
 from tidemark.context import RunContext
 from tidemark.operators.incremental import high_water_mark, incremental_slice, upsert
 from tidemark.plans import bronze as bronze_layer
-from tidemark.plans.build import FACT_CLUSTER
+from tidemark.plans.build import FACT_CLUSTER, materialize
 from tidemark.plans.check_suite import singular_checks, suite_tables
 from tidemark.plans.history import snapshot_step
-from tidemark.plans.pipeline import BUILD_TABLES, RetailRun
+from tidemark.plans.pipeline import RetailRun
 from tidemark.sources.feeds import Feeds
 from tidemark.sources.tables import TableStore
 
@@ -53,12 +54,20 @@ FACT_ONLY = Scope(fact=True, everything=False, checks=False)
 FULL = Scope(fact=True, everything=True, checks=True)
 
 
-def next_bronze_orders(prev: DataFrame | None, visible_orders: DataFrame, ctx: RunContext) -> DataFrame:
+def next_bronze_orders(prev: DataFrame | None, visible_orders: DataFrame, ctx: RunContext,
+                       seen_until: dt.datetime | None = None) -> DataFrame:
     """Bronze orders after one run: a rebuild on the first or a full-refresh run,
-    else the lookback slice merged on the record hash keeping existing rows."""
+    else the lookback slice merged on the record hash keeping existing rows.
+
+    ``seen_until`` is the start of the last committed run. The lookback bound
+    never moves back, so a row that run saw was either merged then or is still
+    older than the bound; only rows landed after it need reading.
+    """
     if prev is None or ctx.mode == "full_refresh":
         return bronze_layer.bronze_orders(visible_orders, ctx)
     mark = high_water_mark(prev, "order_ts", cap=ctx.as_of)
+    if seen_until is not None:
+        visible_orders = visible_orders.filter(F.col("_ingested_at") > F.lit(seen_until).cast("timestamp_ntz"))
     typed = bronze_layer.type_orders(visible_orders)
     window = incremental_slice(typed, "order_ts", mark, BRONZE_LOOKBACK_DAYS, keep_nulls=True)
     fresh = bronze_layer.finish_bronze_orders(bronze_layer.first_copy_per_hash(window), ctx)
@@ -85,6 +94,7 @@ class ScheduledPipeline:
         self.store = TableStore(spark, root)
         self.root = root.rstrip("/")
         self.check_results: list[DataFrame] = []
+        self._done: dict[str, DataFrame] = {}
 
     def run(self, ctx: RunContext, stop_after: str | None = None) -> bool:
         """Execute one run; returns False when the run was already committed.
@@ -99,7 +109,7 @@ class ScheduledPipeline:
         except RunInterrupted:
             self.store.abandon()
             raise
-        self.store.commit(ctx.run_id, ctx.attempt)
+        self.store.commit(ctx.run_id, ctx.attempt, ctx.as_of.isoformat(sep=" "))
         return True
 
     def _stop(self, stage: str, stop_after: str | None) -> None:
@@ -108,21 +118,37 @@ class ScheduledPipeline:
 
     def _execute(self, ctx: RunContext, stop_after: str | None) -> None:
         visible = self.feeds.visible_at(ctx.as_of)
-        orders = self.store.stage(
-            "bronze_orders", next_bronze_orders(self.store.current("bronze_orders"), visible.orders, ctx), ctx.run_id
-        )
+        seen_until = dt.datetime.fromisoformat(self.store.last_as_of) if self.store.last_as_of else None
+        with_history = self.scope.fact or self.scope.everything
+
+        def load_orders():
+            return self.store.stage(
+                "bronze_orders",
+                next_bronze_orders(self.store.current("bronze_orders"), visible.orders, ctx, seen_until),
+                ctx.run_id,
+            )
+
+        def advance_history():
+            current = RetailRun(self.spark, visible, ctx).silver_products
+            return self.store.stage(
+                "products_snapshot", snapshot_step(self.store.current("products_snapshot"), current, ctx), ctx.run_id
+            )
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            orders_job = pool.submit(load_orders)
+            history_job = pool.submit(advance_history) if with_history else None
+            orders = orders_job.result()
+            history = history_job.result() if history_job else None
         self._stop("bronze", stop_after)
-        if not (self.scope.fact or self.scope.everything):
+        if not with_history:
             return
-        probe = RetailRun(self.spark, visible, ctx, bronze_orders=orders)
-        history = self.store.stage(
-            "products_snapshot",
-            snapshot_step(self.store.current("products_snapshot"), probe.silver_products, ctx),
-            ctx.run_id,
-        )
         self._stop("snapshot", stop_after)
         run = RetailRun(self.spark, visible, ctx, history=history, bronze_orders=orders,
                         keep=self._keeper(ctx) if self.scope.everything else None)
+        if self.scope.everything:
+            materialize(run, [["bronze_customers", "bronze_products", "dim_dates"], ["int_customers", "int_products"],
+                              ["silver_customers", "silver_products"], ["int_orders", "dim_customers", "dim_products"],
+                              ["silver_orders", "int_order_items"], ["silver_order_items", "silver_quarantine"]])
         fact = self.store.stage(
             "fct_order_items", next_fact(self.store.current("fct_order_items"), run.fct_order_items, ctx),
             ctx.run_id, cluster_date=FACT_CLUSTER[0], cluster_ties=FACT_CLUSTER[1],
@@ -131,8 +157,7 @@ class ScheduledPipeline:
         if self.scope.everything:
             run = RetailRun(self.spark, visible, ctx, history=history, bronze_orders=orders,
                             keep=self._keeper(ctx, fact=fact.select(*run.fct_order_items.columns)))
-            for name in BUILD_TABLES:
-                run.table(name)
+            materialize(run)
             self._stop("tables", stop_after)
             if self.scope.checks:
                 tables = suite_tables(run)
@@ -140,7 +165,9 @@ class ScheduledPipeline:
                 self.check_results.append(self.store.stage("check_results", results, ctx.run_id))
 
     def _keeper(self, ctx: RunContext, fact: DataFrame | None = None):
-        done: dict[str, DataFrame] = {}
+        """Stage each layer once per run; later compositions of the same run reuse it."""
+        done = self._done if fact is not None else {}
+        self._done = done
 
         def keep(name: str, df: DataFrame) -> DataFrame:
             if name == "fct_order_items" and fact is not None:

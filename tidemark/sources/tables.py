@@ -58,6 +58,7 @@ class TableStore:
         self._committed: dict[str, str] = {}
         self._committed_runs: list[tuple[int, int]] = []
         self._staged: dict[str, str] = {}
+        self.last_as_of: str | None = None
 
     def stage(self, name: str, df: DataFrame, run_id: int, partition_by: list[str] | None = None,
               cluster_date: str | None = None, cluster_ties: list[str] | None = None) -> DataFrame:
@@ -75,12 +76,12 @@ class TableStore:
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         return root.getFileSystem(conf), jvm
 
-    def commit(self, run_id: int, attempt: int = 1) -> None:
+    def commit(self, run_id: int, attempt: int = 1, as_of: str | None = None) -> None:
         """Record the run's tables: write the record to a hidden file, then rename it
         into place, so a commit is either absent or complete."""
         tables = {**self._committed, **self._staged}
         seq = len(self._committed_runs)
-        record = json.dumps({"seq": seq, "run_id": run_id, "attempt": attempt, "tables": tables})
+        record = json.dumps({"seq": seq, "run_id": run_id, "attempt": attempt, "as_of": as_of, "tables": tables})
         fs, jvm = self._fs()
         folder = f"{self.root}/_commits"
         tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{seq:06d}-{uuid.uuid4().hex[:8]}.tmp")
@@ -92,6 +93,7 @@ class TableStore:
             raise RuntimeError(f"could not commit run {run_id}: {final} exists")
         self._committed = tables
         self._committed_runs.append((run_id, attempt))
+        self.last_as_of = as_of
         self._staged = {}
 
     def abandon(self) -> None:
@@ -104,12 +106,13 @@ class TableStore:
         fs, jvm = self._fs()
         folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
         if not fs.exists(folder):
-            self._committed, self._committed_runs = {}, []
+            self._committed, self._committed_runs, self.last_as_of = {}, [], None
             return
         log = self.spark.read.text(f"{self.root}/_commits/*.json").collect()
         records = sorted((json.loads(r["value"]) for r in log), key=lambda r: r["seq"])
         self._committed_runs = [(int(r["run_id"]), int(r["attempt"])) for r in records]
         self._committed = records[-1]["tables"] if records else {}
+        self.last_as_of = records[-1].get("as_of") if records else None
 
     def is_committed(self, run_id: int) -> bool:
         return any(r == run_id for r, _ in self._committed_runs)
