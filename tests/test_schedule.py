@@ -81,3 +81,12 @@ def test_full_refresh_picks_up_late_rows(spark, feeds, tmp_path):
     fact = {r["order_id"]: r for r in p.table("fct_order_items").collect()}
     assert sorted(fact) == [1, 2, 3, 5, 6]
     assert fact[5]["order_channel"] == "app" and fact[5]["quantity"] == 3
+
+
+def test_persisted_snapshot_equals_single_pass_history(spark, feeds, tmp_path):
+    from tidemark.plans.history import product_history
+    from tidemark.plans.schedule import HISTORY_ONLY
+
+    runs = schedule(feeds.runs)
+    persisted = ScheduledPipeline(spark, feeds, str(tmp_path), HISTORY_ONLY).replay(runs).table("products_snapshot")
+    assert rows(persisted) == rows(product_history(feeds.products, runs))

@@ -118,7 +118,13 @@ def quarantine_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---- history and gold --------------------------------------------------------
 
 def products_snapshot(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return retail_run(spark, feeds_dir).products_snapshot
+    """Type 2 history of accepted products, advanced by one snapshot per scheduled run
+    and persisted between runs. Other jobs use ``product_history``, the same
+    history computed in a single pass (the tests hold the two equal)."""
+    from tidemark.plans.schedule import HISTORY_ONLY
+
+    pipeline, _ = _replay(spark, feeds_dir, HISTORY_ONLY, "products_snapshot")
+    return pipeline.table("products_snapshot")
 
 
 def dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:

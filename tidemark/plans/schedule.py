@@ -47,9 +47,12 @@ class Scope:
     fact: bool = True
     everything: bool = True
     checks: bool = True
+    orders: bool = True
+    history: bool = True
 
 
-BRONZE_ONLY = Scope(fact=False, everything=False, checks=False)
+BRONZE_ONLY = Scope(fact=False, everything=False, checks=False, history=False)
+HISTORY_ONLY = Scope(fact=False, everything=False, checks=False, orders=False)
 FACT_ONLY = Scope(fact=True, everything=False, checks=False)
 FULL = Scope(fact=True, everything=True, checks=True)
 
@@ -119,7 +122,7 @@ class ScheduledPipeline:
     def _execute(self, ctx: RunContext, stop_after: str | None) -> None:
         visible = self.feeds.visible_at(ctx.as_of)
         seen_until = dt.datetime.fromisoformat(self.store.last_as_of) if self.store.last_as_of else None
-        with_history = self.scope.fact or self.scope.everything
+        with_history = self.scope.history or self.scope.fact or self.scope.everything
 
         def load_orders():
             return self.store.stage(
@@ -135,12 +138,12 @@ class ScheduledPipeline:
             )
 
         with ThreadPoolExecutor(max_workers=2) as pool:
-            orders_job = pool.submit(load_orders)
+            orders_job = pool.submit(load_orders) if self.scope.orders else None
             history_job = pool.submit(advance_history) if with_history else None
-            orders = orders_job.result()
+            orders = orders_job.result() if orders_job else None
             history = history_job.result() if history_job else None
         self._stop("bronze", stop_after)
-        if not with_history:
+        if not (self.scope.fact or self.scope.everything):
             return
         self._stop("snapshot", stop_after)
         run = RetailRun(self.spark, visible, ctx, history=history, bronze_orders=orders,
