@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.context import RunContext
-from tidemark.functions import (
-    clean_email, clean_name, conform_country, conform_enum, fill_blank, is_valid_email,
-    json_field, json_whole_number, parse_json, truthy,
-)
+from tidemark.functions import conform_enum, fill_blank, json_field, json_whole_number, parse_json, truthy
+from tidemark.operators.cleaning import clean_names, repair_email
+from tidemark.operators.cleaning import conform_country as conform_country_column
 from tidemark.operators.dedupe import dedupe_latest, newest_first
 from tidemark.operators.gates import REASON, RejectSource, collect_rejects, flag_unknown_keys, label_failures
 from tidemark.operators.semistructured import flatten_items, item_count
@@ -56,15 +55,8 @@ def label_customers(bronze: DataFrame) -> DataFrame:
     """Newest version per customer id, cleaned and labelled. A newer bad version
     hides an older good one; null ids are each kept and rejected."""
     latest = dedupe_latest(bronze, ["customer_id"], customer_order())
-    cleaned = latest.select(
-        "customer_id",
-        clean_name("first_name").alias("first_name"),
-        clean_name("last_name").alias("last_name"),
-        clean_email("email").alias("email"),
-        is_valid_email("email").alias("has_valid_email"),
-        conform_country("country").alias("country_code"),
-        "signup_date", "source_updated_at", *AUDIT,
-    )
+    cleaned = conform_country_column(repair_email(clean_names(latest, ["first_name", "last_name"]), "email"), "country")
+    cleaned = cleaned.select(*SILVER_CUSTOMER_COLUMNS, *AUDIT)
     return label_failures(cleaned, [
         ("missing_customer_id", F.col("customer_id").isNull()),
         ("unparseable_signup_date", F.col("signup_date").isNull()),
