@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,8 +29,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stored tables, run state and stream checkpoints live under it, so they
-    survive the loss of any executor. The setting is read from the session; a
-    job never invents a machine-local folder.
+    survive the loss of any executor. The setting is read from the session; on
+    a cluster it is required. Only a local-mode session without the setting
+    gets a fresh scratch folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -38,10 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         found = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = found.get() if found.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store or HDFS path) before running jobs"
+            )
+        # A single-machine session with no setting: the machine's disk is all there is.
+        root = tempfile.mkdtemp(prefix="tidemark-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return str(root).rstrip("/")
 
 
