@@ -98,20 +98,27 @@ def arrival_index(ingested: Column, run_starts: list[dt.datetime]) -> Column:
 
 
 def best_so_far(
-    rows: DataFrame, keys: list[str], order_by: list[Column], arrival_col: str = "_arrival"
+    rows: DataFrame, keys: list[str], ranking: list[Column], values: list[str], arrival_col: str = "_arrival"
 ) -> DataFrame:
     """Per key and arrival index, the row ranked first among all rows arrived by then.
 
-    Ranks every row once per key (groups hold one key's versions), takes the
-    best rank per arrival, then a running minimum over arrivals. This is the
-    result of deduplicating the visible rows at every run, without one pass
-    per run.
+    ``ranking`` lists ascending sort expressions (nulls first) whose order picks
+    the winner. The best row per key and arrival comes from a ``min`` over a
+    struct of the ranking and the values, aggregated map-side first, so a key
+    holding many rows is reduced before the shuffle; the running minimum over
+    arrivals then sees at most one row per run. This equals deduplicating the
+    visible rows at every run, without one pass per run.
     """
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-    per_arrival = ranked.groupBy(*keys, arrival_col).agg(F.min("_rank").alias("_rmin"))
+    fields = [r.alias(f"_r{i}") for i, r in enumerate(ranking)] + [F.col(v) for v in values]
+    per_arrival = rows.groupBy(*keys, arrival_col).agg(F.min(F.struct(*fields)).alias("_best"))
     running = Window.partitionBy(*keys).orderBy(arrival_col).rowsBetween(Window.unboundedPreceding, 0)
-    chosen = per_arrival.select(*keys, arrival_col, F.min("_rmin").over(running).alias("_rank"))
-    return chosen.join(ranked.drop(arrival_col), on=keys + ["_rank"]).drop("_rank")
+    chosen = per_arrival.select(*keys, arrival_col, F.min("_best").over(running).alias("_best"))
+    return chosen.select(*keys, arrival_col, *[F.col(f"_best.{v}").alias(v) for v in values])
+
+
+def newest_first_ranking(ts: Column) -> list[Column]:
+    """Ascending ranking expressions putting a null time first, then newer times first."""
+    return [ts.isNotNull(), -F.unix_micros(ts.cast("timestamp"))]
 
 
 def versions_from_states(

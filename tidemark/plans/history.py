@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tidemark.context import RunContext
 from tidemark.operators.gates import label_failures
-from tidemark.operators.history import arrival_index, best_so_far, scd2_snapshot, versions_from_states
+from tidemark.operators.history import (
+    arrival_index, best_so_far, newest_first_ranking, scd2_snapshot, versions_from_states,
+)
 from tidemark.plans.bronze import type_products
-from tidemark.plans.silver import clean_products, product_order, product_rules
+from tidemark.plans.silver import clean_products, product_rules
 
 SNAPSHOT_CHECK_COLUMNS = ["product_name", "category", "unit_price"]
 SNAPSHOT_COLUMNS = ["version_id", "product_id", *SNAPSHOT_CHECK_COLUMNS, "valid_from", "valid_to"]
@@ -39,8 +41,12 @@ def product_history(raw_products: DataFrame, runs: list[RunContext]) -> DataFram
     rows = type_products(raw_products, keep=("_ingested_at",)).filter(F.col("product_id").isNotNull())
     rows = rows.withColumn("_arrival", arrival_index(F.col("_ingested_at"), starts)).filter(
         F.col("_arrival") < len(starts)
-    ).withColumn("_loaded_at", F.lit(None).cast("timestamp_ntz"))
-    states = best_so_far(rows, ["product_id"], product_order(), "_arrival")
+    )
+    # The order silver uses: newest source time (null newest), then the data columns.
+    ranking = [*newest_first_ranking(F.col("source_updated_at")), F.col("product_name"), F.col("category"),
+               F.col("unit_price")]
+    values = ["product_name", "category", "unit_price", "source_updated_at"]
+    states = best_so_far(rows, ["product_id"], ranking, values, "_arrival")
     states = label_failures(clean_products(states), product_rules()).withColumn(
         "_accepted", F.col("dq_failure_reason").isNull()
     )

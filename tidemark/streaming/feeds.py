@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from tidemark.functions import conform_enum, json_field, parse_json
 from tidemark.operators.gates import label_failures
+from tidemark.operators.history import newest_first_ranking
 from tidemark.plans.bronze import type_customers, type_orders, type_products
 from tidemark.plans.silver import clean_products, product_rules
 from tidemark.sources.feeds import CUSTOMER_FEED_COLUMNS, ORDER_FEED_COLUMNS, PRODUCT_FEED_COLUMNS
@@ -44,7 +45,8 @@ def read_landing_stream(spark: SparkSession, source_dir: str, schema: StructType
 
 def newest_first_key(ts: Column) -> list[Column]:
     """Struct fields ordering a null time first, then newer times first."""
-    return [ts.isNotNull().alias("_has_ts"), (-F.unix_micros(ts.cast("timestamp"))).alias("_neg_ts")]
+    has_ts, neg_ts = newest_first_ranking(ts)
+    return [has_ts.alias("_has_ts"), neg_ts.alias("_neg_ts")]
 
 
 def _run(spark, updates, work_dir, keys):
