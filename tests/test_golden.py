@@ -102,3 +102,19 @@ def test_customers_are_cleaned(run):
     assert customers[2]["has_valid_email"] is False
     products = {r["product_id"]: r for r in run.silver_products.collect()}
     assert products[2]["category"] == "Uncategorized" and 3 not in products
+
+
+def test_building_twice_gives_the_same_tables(spark, tmp_path):
+    from collections import Counter
+
+    from tidemark.plans.build import build
+    from tidemark.plans.pipeline import BUILD_TABLES
+
+    feeds = make_feeds(spark, CUSTOMERS, PRODUCTS, ORDERS, RUNS)
+    ctx, runs = last_run(feeds.runs), schedule(feeds.runs)
+    first = build(spark, feeds, ctx, str(tmp_path / "a"), schedule=runs)
+    second = build(spark, feeds, ctx, str(tmp_path / "b"), schedule=runs)
+    for name in BUILD_TABLES:
+        a, b = first.table(name), second.table(name)
+        cols = [c for c in a.columns if c != "payload"]
+        assert Counter(a.select(*cols).collect()) == Counter(b.select(*cols).collect()), name
