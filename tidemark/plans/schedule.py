@@ -173,8 +173,9 @@ class ScheduledPipeline:
         self._done = done
 
         def keep(name: str, df: DataFrame) -> DataFrame:
-            if name == "fct_order_items" and fact is not None:
-                return fact
+            if name == "fct_order_items":
+                # The rebuilt fact only feeds the merge; the merged fact is the stored one.
+                return fact if fact is not None else df
             if name in ("bronze_orders", "products_snapshot"):
                 return df
             if name not in done:
