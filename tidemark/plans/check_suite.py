@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.checks import core
 from tidemark.checks.suite import Check
 from tidemark.context import RunContext
-from tidemark.functions.text import COUNTRY_SPELLINGS, KNOWN_CHANNELS, OTHER_CHANNEL, UNKNOWN_COUNTRY, is_valid_email
+from tidemark.functions.text import COUNTRY_SPELLINGS, KNOWN_CHANNELS, OTHER_CHANNEL, UNKNOWN_COUNTRY
 from tidemark.plans.gold import CALENDAR_END, CALENDAR_START
 
 COUNTRY_CODES = [*COUNTRY_SPELLINGS, UNKNOWN_COUNTRY]
