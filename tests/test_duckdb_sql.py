@@ -37,7 +37,7 @@ def scale(request):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, scale, name):
+def test_query_matches_duckdb_sql(spark, scale, name):
     folder, con = scale
     df = getattr(jobs, name)(spark, folder)
     got = collections.Counter(tuple(canon(x) for x in r) for r in df.collect())

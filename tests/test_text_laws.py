@@ -1,4 +1,4 @@
-"""Name, email and country repair against plain-Python reference implementations
+"""Name, email and country repair against plain-Python implementations
 on generated strings (made up for the test, including odd characters)."""
 
 import random
@@ -22,7 +22,7 @@ def is_break(c):
     return c in " \t\n\x0b\f\r" or (unicodedata.category(c)[0] in "PS" and c != "'")
 
 
-def reference_name(s):
+def python_clean_name(s):
     t = s.strip(" ").lower()
     out = []
     for i, ch in enumerate(t):
@@ -39,9 +39,9 @@ def evaluate(spark, values, fn):
     return [r[0] for r in df.select(fn(F.col("v"))).collect()]
 
 
-def test_clean_name_matches_reference(spark):
+def test_clean_name_matches_python(spark):
     values = generated(400, 1)
-    assert evaluate(spark, values, clean_name) == [reference_name(v) for v in values]
+    assert evaluate(spark, values, clean_name) == [python_clean_name(v) for v in values]
 
 
 def test_clean_name_ignores_case_and_surrounding_spaces(spark):
@@ -54,7 +54,7 @@ def test_clean_name_ignores_case_and_surrounding_spaces(spark):
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}")
 
 
-def test_email_repair_matches_reference(spark):
+def test_email_repair_matches_python(spark):
     rnd = random.Random(3)
     parts = ["ann", "B.o", "x_y", "é", "", " ", "%", "+1", "co", "c", "io", "-", "ab.cd"]
     values = [rnd.choice(["", " "]) + rnd.choice(parts) + rnd.choice(["@", "", "@@"]) + rnd.choice(parts)
@@ -64,7 +64,7 @@ def test_email_repair_matches_reference(spark):
     assert evaluate(spark, values, clean_email) == [v.strip(" ").lower() if ok else None for v, ok in zip(values, valid)]
 
 
-def test_country_matches_reference(spark):
+def test_country_matches_python(spark):
     spellings = [s for group in COUNTRY_SPELLINGS.values() for s in group]
     rnd = random.Random(4)
     values = [rnd.choice(["", " ", "  "]) + rnd.choice([s, s.lower(), s.title()]) + rnd.choice(["", " "])
