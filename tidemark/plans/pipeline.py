@@ -49,6 +49,7 @@ class RetailRun:
         self._history = history
         self._bronze_orders = bronze_orders
         self._keep = keep or (lambda name, df: df)
+        self._stores = keep is not None
 
     # bronze
     @cached_property
@@ -63,7 +64,9 @@ class RetailRun:
     def bronze_orders(self) -> DataFrame:
         if self._bronze_orders is not None:
             return self._bronze_orders
-        return self._keep("bronze_orders", bronze.bronze_orders(self.feeds.orders, self.ctx))
+        # A stored bronze table keeps the parsed payload; a lazily planned one leaves parsing
+        # to silver, after deduplication, so superseded versions are never parsed or shuffled.
+        return self._keep("bronze_orders", bronze.bronze_orders(self.feeds.orders, self.ctx, with_payload=self._stores))
 
     # silver
     @cached_property
