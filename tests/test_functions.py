@@ -67,3 +67,10 @@ def test_surrogate_key_separates_nulls_from_values(spark):
     df = spark.createDataFrame([(1, None), (None, 1), (1, 1), (1, 1)], "a long, b long")
     keys = [r[0] for r in df.select(surrogate_key(df, ["a", "b"])).collect()]
     assert len(set(keys[:3])) == 3 and keys[2] == keys[3]
+
+
+def test_parse_json_rejects_text_after_a_scalar(spark):
+    values = ["7", "7 junk", '"a\\"b"', '"a" x', "true", "nul", "-1.5e3"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(parse_json("v").isNull()).collect()]
+    assert got == [False, True, False, True, False, True, False]

@@ -16,6 +16,8 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?$"
+# A complete JSON scalar: number, string, true, false or null, with nothing after it.
+JSON_SCALAR = r'^(-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?|"([^"\\]|\\.)*"|true|false|null)\z'
 
 
 def _col(c) -> Column:
@@ -62,13 +64,14 @@ def parse_json(c) -> Column:
     """JSON text to a variant; invalid text, repeated keys and trailing text give null.
 
     JSON ``null`` stays a (non-SQL-null) variant null. The parser accepts text
-    after a complete document, so objects and arrays must also end the text.
+    after a complete document, so objects and arrays must also end the text and
+    a scalar must be exactly one JSON scalar.
     """
     s = F.trim(_col(c))
     complete = (
         (s.startswith("{") & s.endswith("}"))
         | (s.startswith("[") & s.endswith("]"))
-        | ~(s.startswith("{") | s.startswith("["))
+        | s.rlike(JSON_SCALAR)
     )
     return F.when(complete, F.try_parse_json(s))
 
