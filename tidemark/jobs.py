@@ -73,22 +73,27 @@ def clean_names(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---- silver ----------------------------------------------------------------
 
 def silver_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One trusted row per customer id: newest version, names, email and country repaired, gated."""
     return retail_run(spark, feeds_dir).silver_customers
 
 
 def silver_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One trusted current row per product id: newest version, name trimmed, category defaulted, gated."""
     return retail_run(spark, feeds_dir).silver_products
 
 
 def silver_orders(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Newest version per order with typed payload fields, channel and promo repaired, gated."""
     return retail_run(spark, feeds_dir).silver_orders
 
 
 def silver_order_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted lines of accepted orders: one per item array element, 0-based position, gated."""
     return retail_run(spark, feeds_dir).silver_order_items
 
 
 def silver_quarantine(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every rejected customer, product, order and order line with its reason, batch and time."""
     return retail_run(spark, feeds_dir).silver_quarantine
 
 
@@ -128,26 +133,32 @@ def products_snapshot(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Type 2 products: first versions backdated to 1900-01-01, open versions ending 9999-12-31."""
     return retail_run(spark, feeds_dir).dim_products
 
 
 def dim_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Type 1 customers with a surrogate key, full name and days since signup."""
     return retail_run(spark, feeds_dir).dim_customers
 
 
 def dim_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Calendar from 2023-01-01 to 2026-12-31 with the last run's day flagged as current."""
     return retail_run(spark, feeds_dir).dim_dates
 
 
 def fct_order_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted order lines priced at order time through the product history, with dimension keys."""
     return retail_run(spark, feeds_dir).fct_order_items
 
 
 def fct_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per order date and channel: orders, lines, customers, units, gross and promo revenue, average order."""
     return retail_run(spark, feeds_dir).fct_daily_sales
 
 
 def dq_layer_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Row counts of eleven layer tables, with silver reject counts and rejection percentages."""
     return retail_run(spark, feeds_dir).dq_layer_reconciliation
 
 
@@ -188,19 +199,23 @@ def bronze_check_suite(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def check_bronze_emails(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bronze customer emails that are present but malformed (one row per bronze row)."""
     return _checks().check_valid_email(retail_run(spark, feeds_dir).bronze_customers, "email")
 
 
 def check_negative_prices(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Negative bronze unit prices with how often each occurs."""
     return _checks().check_not_negative(retail_run(spark, feeds_dir).bronze_products, "unit_price")
 
 
 def check_future_orders(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bronze order times later than the last run's start plus one day."""
     run = retail_run(spark, feeds_dir)
     return _checks().check_not_in_future(run.bronze_orders, "order_ts", run.ctx.as_of, 1)
 
 
 def check_unique_record_hash(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Record hashes held by more than one bronze order row."""
     return _checks().check_unique(retail_run(spark, feeds_dir).bronze_orders, "_record_hash")
 
 
@@ -212,6 +227,7 @@ TRIMMED_COLUMNS = [
 
 
 def check_trimmed_text(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Padded values in the cleaned name, category and full-name columns."""
     run = retail_run(spark, feeds_dir)
     parts = [
         _checks().check_trimmed(run.table(t), c).select(
@@ -226,20 +242,24 @@ def check_trimmed_text(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def check_email_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The share of accepted customers with an email, when below three quarters."""
     return _checks().check_not_null_proportion(retail_run(spark, feeds_dir).silver_customers, "email", 0.75)
 
 
 def check_unknown_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted customers whose country could not be conformed (XX)."""
     sc = retail_run(spark, feeds_dir).silver_customers
     return _checks().check_not_in_set(sc, "country_code", ["XX"]).select("customer_id", "country_code")
 
 
 def check_other_channel(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted orders from an unrecognised sales channel."""
     so = retail_run(spark, feeds_dir).silver_orders
     return _checks().check_not_in_set(so, "order_channel", ["other"]).select("order_id", "order_channel")
 
 
 def check_promo_has_code(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted orders flagged as promo without a promo code."""
     so = retail_run(spark, feeds_dir).silver_orders
     return _checks().check_expression(so, ~F.col("promo_applied") | F.col("promo_code").isNotNull()).select(
         "order_id", "promo_applied", "promo_code"
@@ -247,16 +267,19 @@ def check_promo_has_code(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def check_order_count_range(spark: SparkSession, feeds_dir: str, lo: int = 100, hi: int = 100_000) -> DataFrame:
+    """The accepted order count when it falls outside the bounds."""
     return _checks().check_row_count_between(retail_run(spark, feeds_dir).silver_orders, lo, hi)
 
 
 def check_order_line_unique(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Order lines whose (order_id, line_number) pair repeats."""
     return _checks().check_unique_combination(
         retail_run(spark, feeds_dir).silver_order_items, ["order_id", "line_number"]
     )
 
 
 def check_item_parents(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted lines whose order or product is missing from its accepted parent table."""
     run = retail_run(spark, feeds_dir)
     items = run.silver_order_items
     core = _checks()
@@ -270,16 +293,19 @@ def check_item_parents(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def check_quantity_range(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted lines with a quantity outside 1 to 100."""
     items = retail_run(spark, feeds_dir).silver_order_items
     return _checks().check_values_between(items, "quantity", 1, 100).select("order_id", "line_number", "quantity")
 
 
 def check_price_range(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accepted products with a unit price outside 0.01 to 10,000."""
     products = retail_run(spark, feeds_dir).silver_products
     return _checks().check_values_between(products, "unit_price", 0.01, 10000).select("product_id", "unit_price")
 
 
 def check_dimension_shapes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Country codes that are not two letters, and a calendar without its expected days."""
     from tidemark.plans.check_suite import EXPECTED_CALENDAR_DAYS
 
     run = retail_run(spark, feeds_dir)
@@ -294,21 +320,25 @@ def check_dimension_shapes(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def check_fact_sum_matches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Total fact line amounts against total daily gross revenue, beyond one cent."""
     run = retail_run(spark, feeds_dir)
     return _checks().check_sum_matches(run.fct_order_items, "line_amount", run.fct_daily_sales, "gross_revenue", 0.01)
 
 
 def check_fact_line_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Fact rows against accepted lines: rows lost or doubled by the point-in-time join."""
     run = retail_run(spark, feeds_dir)
     return _checks().check_counts_match(run.fct_order_items, run.silver_order_items)
 
 
 def check_daily_reconciles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily sales revenue and units against the fact, when they disagree."""
     run = retail_run(spark, feeds_dir)
     return _checks().check_aggregate_reconciles(run.fct_daily_sales, run.fct_order_items)
 
 
 def check_no_overlap(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Pairs of versions of one product whose validity windows overlap."""
     return _checks().check_no_overlap(retail_run(spark, feeds_dir).dim_products, "product_id", "product_key")
 
 
@@ -334,12 +364,14 @@ def check_orders_without_lines(spark: SparkSession, feeds_dir: str) -> DataFrame
 
 
 def check_quarantine_rate(spark: SparkSession, feeds_dir: str, max_pct: float = 20.0) -> DataFrame:
+    """Health rows rejecting more than the allowed percentage; stored."""
     run = retail_run(spark, feeds_dir)
     return _stored(spark, "check_quarantine_rate",
                    _checks().check_quarantine_rate(run.dq_layer_reconciliation, max_pct))
 
 
 def check_health_bounds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Health rows with a rejection percentage out of range (error) or above ten (warn)."""
     dq = retail_run(spark, feeds_dir).dq_layer_reconciliation
     pct = F.col("rejected_pct")
     out_of_range = dq.filter((pct < 0) | (pct > 100)).select(F.lit("pct_range").alias("check_name"), "model_name", "rejected_pct")
@@ -389,23 +421,28 @@ def _analytics():
 
 
 def revenue_by_category_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly revenue, units and orders per product category valid at order time."""
     return _analytics().revenue_by_category_month(retail_run(spark, feeds_dir).fct_order_items)
 
 
 def customer_lifetime_value(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per customer: orders, lines, revenue, first and last order date and country."""
     run = retail_run(spark, feeds_dir)
     return _analytics().customer_lifetime_value(run.fct_order_items, run.dim_customers)
 
 
 def top_products_by_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten products with the highest revenue in each month."""
     return _analytics().top_products_by_revenue(retail_run(spark, feeds_dir).fct_order_items)
 
 
 def promo_effectiveness(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders, revenue, average order and revenue share per promo flag and code."""
     return _analytics().promo_effectiveness(retail_run(spark, feeds_dir).fct_order_items)
 
 
 def replay_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders held in more than one bronze version, with how the versions differ."""
     from tidemark.plans.bronze import type_orders
 
     run = retail_run(spark, feeds_dir)
@@ -413,20 +450,24 @@ def replay_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def price_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every recorded product price change with its size."""
     return _analytics().price_changes(retail_run(spark, feeds_dir).dim_products)
 
 
 def repricing_impact(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly revenue at order-time prices against the same lines at current prices."""
     run = retail_run(spark, feeds_dir)
     return _analytics().repricing_impact(run.fct_order_items, run.dim_products)
 
 
 def customer_cohorts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Signup-month cohorts: active customers, orders and revenue by months since signup."""
     run = retail_run(spark, feeds_dir)
     return _analytics().customer_cohorts(run.fct_order_items, run.dim_customers)
 
 
 def revenue_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Channel-days more than three deviations from the channel's trailing 28-day mean."""
     return _analytics().revenue_anomalies(retail_run(spark, feeds_dir).fct_daily_sales)
 
 
@@ -512,22 +553,26 @@ def incremental_vs_full_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---- approximate reports and forecast ----------------------------------------------
 
 def approx_daily_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct customers per order date and channel (theta sketch)."""
     from tidemark.plans.approx import approx_daily_customers as run_it
     return run_it(retail_run(spark, feeds_dir).fct_order_items)
 
 
 def approx_distinct_carts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct cart ids per ingestion month (theta sketch)."""
     from tidemark.plans.approx import approx_distinct_carts as run_it
     configure(spark)
     return run_it(read_feeds(spark, feeds_dir).orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile order value per channel."""
     from tidemark.plans.approx import approx_order_value_quantiles as run_it
     return run_it(retail_run(spark, feeds_dir).fct_order_items)
 
 
 def approx_top_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Products selling more than one percent of all units, with estimated units."""
     from tidemark.plans.approx import approx_top_products as run_it
     return run_it(retail_run(spark, feeds_dir).fct_order_items)
 
