@@ -77,12 +77,30 @@ def next_bronze_orders(prev: DataFrame | None, visible_orders: DataFrame, ctx: R
     return upsert(prev, fresh, ["_record_hash"], keep="target")
 
 
-def next_fact(prev: DataFrame | None, rebuilt: DataFrame, ctx: RunContext) -> DataFrame:
+def fact_is_rebuilt(prev: DataFrame | None, ctx: RunContext) -> bool:
+    return prev is None or ctx.mode == "full_refresh"
+
+
+def orders_in_window(orders: DataFrame, mark: dt.datetime) -> DataFrame:
+    """All versions of the orders having a version inside the fact's lookback window.
+
+    An order reaches the lookback slice only if its newest version is inside the
+    window, and keeping every version of such orders keeps their deduplication
+    unchanged, so silver need not be recomputed over all of bronze.
+    """
+    bound = F.lit(mark - dt.timedelta(days=FACT_LOOKBACK_DAYS)).cast("timestamp_ntz")
+    touched = orders.filter(F.col("order_ts") >= bound).select("order_id")
+    return orders.join(touched, "order_id", "left_semi")
+
+
+def next_fact(prev: DataFrame | None, rebuilt: DataFrame, ctx: RunContext,
+              mark: dt.datetime | None = None) -> DataFrame:
     """The fact after one run: rebuilt in full, or the lookback slice of the rebuilt fact
     merged on the line key (matched rows replaced, nothing deleted)."""
-    if prev is None or ctx.mode == "full_refresh":
+    if fact_is_rebuilt(prev, ctx):
         return rebuilt
-    mark = high_water_mark(prev, "order_ts")
+    if mark is None:
+        mark = high_water_mark(prev, "order_ts")
     window = incremental_slice(rebuilt, "order_ts", mark, FACT_LOOKBACK_DAYS, keep_nulls=False)
     return upsert(prev.select(*rebuilt.columns), window, ["order_item_key"], keep="source")
 
@@ -146,14 +164,19 @@ class ScheduledPipeline:
         if not (self.scope.fact or self.scope.everything):
             return
         self._stop("snapshot", stop_after)
-        run = RetailRun(self.spark, visible, ctx, history=history, bronze_orders=orders,
+        prev_fact = self.store.current("fct_order_items")
+        mark = None if fact_is_rebuilt(prev_fact, ctx) else high_water_mark(prev_fact, "order_ts")
+        fact_orders = orders
+        if mark is not None and not self.scope.everything:
+            fact_orders = orders_in_window(orders, mark)
+        run = RetailRun(self.spark, visible, ctx, history=history, bronze_orders=fact_orders,
                         keep=self._keeper(ctx) if self.scope.everything else None)
         if self.scope.everything:
             materialize(run, [["bronze_customers", "bronze_products", "dim_dates"], ["int_customers", "int_products"],
                               ["silver_customers", "silver_products"], ["int_orders", "dim_customers", "dim_products"],
                               ["silver_orders", "int_order_items"], ["silver_order_items", "silver_quarantine"]])
         fact = self.store.stage(
-            "fct_order_items", next_fact(self.store.current("fct_order_items"), run.fct_order_items, ctx),
+            "fct_order_items", next_fact(prev_fact, run.fct_order_items, ctx, mark),
             ctx.run_id, cluster_date=FACT_CLUSTER[0], cluster_ties=FACT_CLUSTER[1],
         )
         self._stop("fact", stop_after)
