@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontamination, near_duplicates
+from tidemark.llm import bpe, decontamination, licences, near_duplicates, pages, personal_data, quality, toxicity, vector_search
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,41 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), n=3, share=90)
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    return personal_data.replace_personal_data(read_table(spark, tables_dir, "documents"), key)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a score of one half or more means toxic."""
+    documents = read_table(spark, tables_dir, "documents")
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, read_table(spark, tables_dir, "labels")))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; documents below 0.3 are poor."""
+    documents = read_table(spark, tables_dir, "documents")
+    scored = quality.score_quality(documents, quality.fit_quality(documents, read_table(spark, tables_dir, "labels")))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known licences that documents are or name in a line."""
+    return licences.scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, on components in steps of 1/256."""
+    parts = F.transform("embedding", lambda x: F.floor(F.col("scale") * x.cast("double")))
+    vectors = read_table(spark, tables_dir, "embeddings").withColumn("scale", F.lit(256.0))
+    usable = vectors.where(F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    return vector_search.top_products(usable.select(F.col("vec_id").alias("id"), parts.alias("vector")), F.col("id") % 50 == 0, k=5).select(
+        F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_texts(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
