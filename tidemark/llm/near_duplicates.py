@@ -21,6 +21,7 @@ Exact copies are joined once, through one representative.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from tidemark.llm.words import WordHashes, grams, mix
 
 # Documents of one side of a cell, which bounds a task's memory and work.
 CELL_DOCUMENTS = 1_000
+# Digests that a task keeps to recognise copies; copies beyond that are told apart later.
+REMEMBERED_TEXTS = 500_000
 
 
 def ngram_set(text: bytes | None, n: int, hashes: WordHashes) -> np.ndarray:
@@ -41,6 +44,7 @@ def ngram_set(text: bytes | None, n: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(grams(hashes.of(words), max(1, min(n, len(words)))))
 
 
+@cache
 def _size_classes(share: int) -> list[int]:
     """Largest set size of each class. Sizes in a class differ by at most half, so few slices are wasted on small sets."""
     ends = [2 * share // (100 - share) // 2]
@@ -49,31 +53,42 @@ def _size_classes(share: int) -> list[int]:
     return ends
 
 
-def slice_hashes(grams_: np.ndarray, share: int, ends: list[int]) -> np.ndarray:
+@cache
+def _slicing(level: int, share: int) -> tuple[int, int, np.ndarray]:
+    """Number of slices for a size class, how many of them may be empty, and the hashes where they meet."""
+    ends = _size_classes(share)
+    differ, smallest, spare = 2 * ends[level] * (100 - share) // (100 + share), ends[level - 1] * share // 100, 0
+    for _ in range(12):  # a few more slices make a few more empty ones
+        empty = (differ + 1 + spare) * np.exp(-smallest / (differ + 1 + spare))
+        spare = min(differ + 1, int(1.2 * empty + 1.5 * empty**0.5))
+    slices = differ + 1 + spare
+    return slices, spare, (np.arange(1, slices) * (2.0**64 / slices)).astype(np.uint64)
+
+
+def slice_hashes(grams_: np.ndarray, share: int) -> np.ndarray:
     """A hash for each slice of a set, in its own size class and in those of larger sets that may be similar.
 
     Sets of ``a`` and ``b`` n-grams that share ``share`` percent of their union
     differ in at most ``(100 - share) * (a + b) / (100 + share)`` n-grams. With
     ``spare`` slices more than that plus one, they agree on ``spare + 1`` slices.
     An empty slice says little and gets no hash. Sets with more than ``spare``
-    empty slices, which are very rare, are cut again by other hashes.
+    empty slices are cut again by other hashes; the last cut counts empty slices.
     """
     size, out = len(grams_), []
-    first, last = np.searchsorted(ends, [size, size * 100 // share]).tolist()
-    todo = [(grams_, level, level) for level in range(max(1, first), last + 1)]  # sets of class 0 are similar only if equal
-    while todo:
-        values, level, seed = todo.pop()
-        differ = 2 * ends[level] * (100 - share) // (100 + share)
-        spare = 2 + differ // 50
-        slices = differ + 1 + spare
-        edges = (np.arange(1, slices) * (2.0**64 / slices)).astype(np.uint64)
-        cut = np.concatenate([[0], np.searchsorted(values, edges), [size]])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
-        places = mix(np.arange(slices, dtype=np.uint64) + np.uint64(seed << 32))
-        full = cut[1:] > cut[:-1]
-        out.append(mix((sums[cut[1:]] - sums[cut[:-1]]) + places)[full])
-        if slices - full.sum() > spare:
-            todo.append((np.sort(mix(values + np.uint64(seed + 1))), level, seed + 1000))
+    first, last = np.searchsorted(_size_classes(share), [size, size * 100 // share]).tolist()
+    for level in range(max(1, first), last + 1):  # sets of class 0 are similar only if equal
+        slices, spare, edges = _slicing(level, share)
+        values = grams_
+        for attempt in range(8):
+            cut = np.concatenate([[0], np.searchsorted(values, edges), [size]])
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
+            places = mix(np.arange(slices, dtype=np.uint64) + np.uint64((level * 8 + attempt) << 40))
+            full = cut[1:] > cut[:-1]
+            enough = slices - full.sum() <= spare
+            out.append(mix((sums[cut[1:]] - sums[cut[:-1]]) + places)[full | (attempt == 7)])
+            if enough:
+                break
+            values = np.sort(mix(values + np.uint64(attempt + 1)))
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
@@ -81,14 +96,17 @@ def _describe(n: int, share: int):
     names = ["id", "n_shingles", "digest", "slices"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, ends = WordHashes(), _size_classes(share)
+        hashes, seen = WordHashes(), set()
         for batch in batches:
             sizes, digests, slices = [], [], []
             for text in batch.column(1):
                 own = ngram_set(text.as_py(), n, hashes)
                 sizes.append(len(own))
                 digests.append(np.array([mix(own + np.uint64(1)).sum(), mix(own + np.uint64(2)).sum()]).tobytes() if len(own) else None)
-                slices.append(slice_hashes(own, share, ends).view(np.int64))
+                # Copies have the same slices, so a task sends them once.
+                slices.append(np.empty(0, np.int64) if digests[-1] in seen else slice_hashes(own, share).view(np.int64))
+                if len(seen) < REMEMBERED_TEXTS:
+                    seen.add(digests[-1])
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in slices])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(slices) if slices else np.empty(0, np.int64)))
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], names=names)
@@ -223,10 +241,12 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     described = stored(source.mapInArrow(_describe(n, share), "id long, n_shingles long, digest binary, slices array<long>"), "ngram-slices")
     copies = stored(described.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "copies")
 
-    slices = described.join(copies.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("slices").alias("slice"))
+    first_of = described.where("digest is not null").select("id", "digest").join(copies, "digest").select("id", "first")
     by_slice = Window.partitionBy("slice")
-    agreeing = stored(slices.select("id", F.min("id").over(by_slice).alias("first"), F.max("id").over(by_slice).alias("last"))
-                      .where("first < last").groupBy("id", "first").agg(F.count("*").alias("weight")), "agreeing")
+    agreeing = (described.select("id", F.explode("slices").alias("slice")).select("id", F.min("id").over(by_slice).alias("other"), F.max("id").over(by_slice).alias("last"))
+                .where("other < last").groupBy("id", "other").agg(F.count("*").alias("weight")))
+    agreeing = stored(stored(agreeing, "agreeing").join(first_of, "id").drop("id").withColumnRenamed("first", "id")
+                      .join(first_of.select(F.col("id").alias("other"), "first"), "other").select("id", "first", "weight"), "agreeing-texts")
     regions = connected_components(agreeing.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")))
     weights = (agreeing.select("id", "weight").unionByName(agreeing.select(F.col("first").alias("id"), "weight"))
                .groupBy("id").agg(F.sum("weight").alias("weight")))
