@@ -35,23 +35,26 @@ def _stems(word: str) -> Iterator[str]:
     return (word[:n] for n in STEM_LENGTHS if len(word) >= n)
 
 
+def _stems_of(text: str) -> set[str]:
+    return {stem for word in set(_WORD.findall(text.lower())) for stem in _stems(word)}
+
+
 def learn_lexicon(texts: list[str], y: np.ndarray) -> dict[str, float]:
     """Word beginnings that mark toxic documents, with their log odds.
 
     A beginning counts if its share of toxic documents could not arise by
     chance among all beginnings seen.
     """
-    seen: Counter[str] = Counter()
-    documents = [{stem for word in set(_WORD.findall(text.lower())) for stem in _stems(word)} for text in texts]
-    for stems, toxic in zip(documents, y, strict=True):
+    seen, clean = Counter[str](), Counter[str]()
+    for text, toxic in zip(texts, y, strict=True):
         if toxic:
-            seen.update(stems)
-    clean: Counter[str] = Counter()
-    for stems, toxic in zip(documents, y, strict=True):
-        if not toxic:
-            clean.update(stems & seen.keys())
+            seen.update(_stems_of(text))
     share, n_toxic, n_clean = min(max(y.mean(), 1e-6), 1 - 1e-6) if len(y) else 0.5, y.sum(), (1 - y).sum()
     limit, lexicon = np.log(len(seen) + 1) + 1, {}
+    seen = {stem: t for stem, t in seen.items() if -t * np.log(share) > limit}  # others are too rare to tell
+    for text, toxic in zip(texts, y, strict=True):
+        if not toxic:
+            clean.update(_stems_of(text) & seen.keys())
     for stem, t in seen.items():
         c = clean[stem]
         p = t / (t + c)
@@ -158,7 +161,7 @@ class ToxicityModel:
         return np.interp(self.trees.margin(features), *self.curve)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int = 4000) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int = 2000) -> ToxicityModel:
     """Fit on a sample of at most ``rows_per_class`` toxic and as many clean labelled documents.
 
     Trees are fitted on two thirds of the sample and calibrated on the rest.
