@@ -7,7 +7,8 @@ pivot, so pivots alone cannot part them. The join therefore has three steps:
 
 1. Regions. The space of n-gram hashes is cut into more slices than two similar
    sets can differ in, so they agree on a whole slice. Documents that agree on
-   any slice, directly or through others, form a region; no link leaves it.
+   any slice and whose sketches are near enough, directly or through others, form
+   a region; no link leaves it.
 2. Pivots. Every document of a region is measured against its most central one.
    Those within ``r`` are linked. If the nearest of the others lies at ``o``,
    only documents beyond ``o - r`` can still have links that matter.
@@ -34,6 +35,8 @@ from tidemark.llm.words import WordHashes, grams, mix
 
 # Documents of one side of a cell, which bounds a task's memory and work.
 CELL_DOCUMENTS = 1_000
+# Groups of more documents are regions as they are, without a look at sketches.
+GROUP_DOCUMENTS = 20_000
 # Digests that a task keeps to recognise copies; copies beyond that are told apart later.
 REMEMBERED_TEXTS = 500_000
 
@@ -93,15 +96,16 @@ def slice_hashes(grams_: np.ndarray, share: int) -> np.ndarray:
 
 
 def _describe(n: int, share: int):
-    names = ["id", "n_shingles", "digest", "slices"]
+    names = ["id", "n_shingles", "digest", "slices", "sketch"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for batch in batches:
-            sizes, digests, slices = [], [], []
+            sizes, digests, slices, sketches = [], [], [], []
             for text in batch.column(1):
                 own = ngram_set(text.as_py(), n, hashes)
                 sizes.append(len(own))
+                sketches.append(np.minimum(np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes())
                 digests.append(np.array([mix(own + np.uint64(1)).sum(), mix(own + np.uint64(2)).sum()]).tobytes() if len(own) else None)
                 # Copies have the same slices, so a task sends them once.
                 slices.append(np.empty(0, np.int64) if digests[-1] in seen else slice_hashes(own, share).view(np.int64))
@@ -109,11 +113,52 @@ def _describe(n: int, share: int):
                     seen.add(digests[-1])
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in slices])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(slices) if slices else np.empty(0, np.int64)))
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], names=names)
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists, pa.array(sketches, pa.binary())], names=names)
 
     return run
 
 
+def _fitting(share: int):
+    """Connects the documents of each group whose sketches leave room for enough similarity.
+
+    A sketch counts n-grams by the first byte of their hash. Two sets differ in
+    at least as many n-grams as their counts do.
+    """
+    def links(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
+        waiting, reached = np.arange(len(ids)), []
+        while len(waiting):
+            at = reached.pop() if reached else waiting[0]
+            waiting = waiting[waiting != at]
+            apart = np.abs(sketches[waiting] - sketches[at]).sum(axis=1)
+            near = apart * (100 + share) <= (100 - share) * (sizes[waiting] + sizes[at])
+            yield from ((int(ids[i]), int(ids[at])) for i in waiting[near])
+            reached += waiting[near].tolist()
+            waiting = waiting[~near]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches, ("group",)):
+            found = list(links(np.array([r["id"] for r in rows]), np.array([r["n_shingles"] for r in rows]),
+                               np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint8).reshape(len(rows), -1).astype(np.int16)))
+            if found:
+                yield pa.record_batch([pa.array(side, pa.int64()) for side in zip(*found, strict=True)], names=["a", "b"])
+
+    return run
+
+
+def _groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[list[dict]]:
+    """Rows of equal keys, from batches sorted by them; holds one group at a time."""
+    last, rows = None, []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if (key := tuple(row[k] for k in keys)) != last and rows:
+                yield rows
+                rows = []
+            last = key
+            rows.append(row)
+    if rows:
+        yield rows
+
+
 def _sets(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -183,17 +228,7 @@ def _join_cells(share: int):
         return pa.record_batch([pa.array([p[0] for p in pairs], pa.int64()), pa.array([p[1] for p in pairs], pa.int64())], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, rows = None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                key = (row["region"], row["probe"], row["target"])
-                if key != cell and rows:
-                    yield links(rows)
-                    rows = []
-                cell = key
-                rows.append(row)
-        if rows:
-            yield links(rows)
+        yield from map(links, _groups(batches, ("region", "probe", "target")))
 
     return run
 
@@ -238,15 +273,21 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     directly or through others. Other columns are ignored, whatever their names.
     """
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
-    described = stored(source.mapInArrow(_describe(n, share), "id long, n_shingles long, digest binary, slices array<long>"), "ngram-slices")
+    described = stored(source.mapInArrow(_describe(n, share), "id long, n_shingles long, digest binary, slices array<long>, sketch binary"), "ngram-slices")
     copies = stored(described.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "copies")
 
     first_of = described.where("digest is not null").select("id", "digest").join(copies, "digest").select("id", "first")
-    by_slice = Window.partitionBy("slice")
-    agreeing = (described.select("id", F.explode("slices").alias("slice")).select("id", F.min("id").over(by_slice).alias("other"), F.max("id").over(by_slice).alias("last"))
-                .where("other < last").groupBy("id", "other").agg(F.count("*").alias("weight")))
-    agreeing = stored(stored(agreeing, "agreeing").join(first_of, "id").drop("id").withColumnRenamed("first", "id")
-                      .join(first_of.select(F.col("id").alias("other"), "first"), "other").select("id", "first", "weight"), "agreeing-texts")
+    # Documents that agree on many slices meet in many groups; groups of the same documents are one.
+    group = Window.partitionBy("slice")
+    met = (described.select("id", F.explode("slices").alias("slice"))
+           .select("id", F.min("id").over(group).alias("least"), F.count("*").over(group).alias("members"), F.expr("bit_xor(xxhash64(id))").over(group).alias("all"))
+           .where("members > 1").groupBy("id", F.xxhash64("least", "members", "all").alias("group"), "members").agg(F.min("least").alias("least")))
+    met = stored(met.join(described.select("id", "n_shingles", "sketch"), "id"), "groups")
+    fitting = (met.where(F.col("members") <= GROUP_DOCUMENTS).repartition("group").sortWithinPartitions("group")
+               .select("group", "id", "n_shingles", "sketch").mapInArrow(_fitting(share), "a long, b long"))
+    agreeing = fitting.unionByName(met.where(F.col("members") > GROUP_DOCUMENTS).select(F.col("id").alias("a"), F.col("least").alias("b")))
+    agreeing = stored(agreeing.join(first_of.select(F.col("id").alias("a"), F.col("first").alias("id")), "a")
+                      .join(first_of.select(F.col("id").alias("b"), "first"), "b").groupBy("id", "first").agg(F.count("*").alias("weight")), "agreeing")
     regions = connected_components(agreeing.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")))
     weights = (agreeing.select("id", "weight").unionByName(agreeing.select(F.col("first").alias("id"), "weight"))
                .groupBy("id").agg(F.sum("weight").alias("weight")))
