@@ -29,14 +29,21 @@ SURNAME_PARTS = {
 _ALL_NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 #: Patterns by kind, the longer and more certain kinds first.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+\-]*@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9][A-Za-z0-9._%+\-]*+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
     "key": r"(?<![0-9A-Za-z])(?:[0-9a-f]{40}|[0-9A-F]{40})(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ \-]?[0-9]{4}){3}(?![0-9])",
     "phone": r"\+[0-9]{1,3}[ \-]?\(?[0-9]{2,4}\)?(?:[ \-]?[0-9]{2,4}){2,4}(?![0-9])|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
-    "person": rf"(?<!\p{{L}})(?:{_ALL_NAMES}) \p{{Lu}}\p{{Ll}}+(?!\p{{L}})",
+    "person": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_ALL_NAMES}) \p{{Lu}}\p{{Ll}}+(?!\p{{L}})",
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+_NUMBERS = "|".join(f"(?:{PATTERNS[kind]})" for kind in ("key", "address", "card", "phone"))
+
+
+def has_entity(text: Column) -> Column:
+    """Whether a text holds an entity. Few texts hold the signs that most patterns need, so those are looked for first."""
+    found = F.contains(text, F.lit("@")) & text.rlike(PATTERNS["email"]) | text.rlike("[0-9]{3}|[0-9][.]") & text.rlike(_NUMBERS) | text.rlike(PATTERNS["person"])
+    return F.coalesce(found, F.lit(False))
 
 
 def _kind(entity: Column) -> Column:
@@ -114,7 +121,7 @@ def replace_personal_data(documents: DataFrame, key: str, *, id_column: str = "d
     holds distinct values. Null and empty texts, and texts without entities, stay
     as they are.
     """
-    text, marked = F.col(text_column), F.coalesce(F.col(text_column).rlike(ENTITY), F.lit(False))
+    text, marked = F.col(text_column), has_entity(F.col(text_column))
     hit = stored(documents.where(marked).select(F.col(id_column).alias("id"), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("found"),
                                                 F.split(text, ENTITY, -1).alias("gaps")), "texts-with-entities")
     found = hit.select("id", F.posexplode("found").alias("place", "entity")).withColumn("kind", _kind(F.col("entity")))
