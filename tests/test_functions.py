@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import (
     clean_email, clean_name, conform_country, conform_enum, is_valid_email, lenient_date,
-    lenient_timestamp, money, parse_json, surrogate_key, truthy, whole_number,
+    json_whole_number, lenient_timestamp, money, parse_json, surrogate_key, truthy, whole_number,
 )
 
 
@@ -74,3 +74,18 @@ def test_parse_json_rejects_text_after_a_scalar(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse_json("v").isNull()).collect()]
     assert got == [False, True, False, True, False, True, False]
+
+
+def test_json_must_be_one_whole_document(spark):
+    # Made-up payloads: valid ones first, then documents with something after them.
+    good = ['{"a":1}', '{"a":1}\n', '\t{"a":1}', "null", "7", '"x"', "[1, 2]"]
+    bad = ['{"a":1}}', '{"a":1} junk}', '{"a":1} {"b":2}', '{"a":1}]', '{"a":1}] junk', '{"a":1},2', "", " ", '{"a":1,"a":2}', '{"a"', None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    got = {r.i: r.ok for r in rows.select("i", parse_json("t").isNotNull().alias("ok")).collect()}
+    assert [got[i] for i in range(len(got))] == [True] * len(good) + [False] * len(bad)
+
+
+def test_numbers_with_exponents_and_trailing_newlines(spark):
+    rows = spark.createDataFrame([(0, '{"q":1e7}', "123\n"), (1, '{"q":"1e7"}', "2024-01-02\n"), (2, '{"q":"12.5"}', "12.5"), (3, '{"q":2.5}', "x")], "i int, j string, t string")
+    got = rows.select(json_whole_number(parse_json("j"), "$.q"), whole_number("t"), lenient_date("t")).collect()
+    assert [tuple(r) for r in got] == [(10_000_000, None, None), (None, None, None), (13, 13, None), (3, None, None)]

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction. No
 # exponent, currency sign, thousands separator or letters.
-PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?$"
-# A complete JSON scalar: number, string, true, false or null, with nothing after it.
-JSON_SCALAR = r'^(-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?|"([^"\\]|\\.)*"|true|false|null)\z'
+PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?\z"
+# Follows the text when it is parsed as the first element of an array; see parse_json.
+END_MARK = "end of text"
 
 
 def _col(c) -> Column:
@@ -63,17 +63,13 @@ def lenient_timestamp(c) -> Column:
 def parse_json(c) -> Column:
     """JSON text to a variant; invalid text, repeated keys and trailing text give null.
 
-    JSON ``null`` stays a (non-SQL-null) variant null. The parser accepts text
-    after a complete document, so objects and arrays must also end the text and
-    a scalar must be exactly one JSON scalar.
+    JSON ``null`` stays a (non-SQL-null) variant null. The parser itself accepts
+    text after a complete document, so the text is parsed as the first of two
+    array elements: whatever follows a document shifts or hides the second one.
     """
-    s = F.trim(_col(c))
-    complete = (
-        (s.startswith("{") & s.endswith("}"))
-        | (s.startswith("[") & s.endswith("]"))
-        | s.rlike(JSON_SCALAR)
-    )
-    return F.when(complete, F.try_parse_json(s))
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit(f',"{END_MARK}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == END_MARK) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_field(variant, path: str, type_: str = "string") -> Column:
@@ -82,5 +78,10 @@ def json_field(variant, path: str, type_: str = "string") -> Column:
 
 
 def json_whole_number(variant, path: str) -> Column:
-    """A JSON number or numeric text as a whole number, fractions rounded half up."""
-    return whole_number(json_field(variant, path, "string"))
+    """A JSON number or numeric text as a whole number, fractions rounded half up.
+
+    JSON numbers may have an exponent; text may not.
+    """
+    text, field = json_field(variant, path, "string"), json_field(variant, path, "variant")
+    exponent = text.contains("E") & (F.schema_of_variant(field) == "DOUBLE")
+    return F.when(exponent, text.try_cast("decimal(38,6)").try_cast("decimal(38,0)").try_cast("bigint")).otherwise(whole_number(text))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.context import last_run, schedule
 from tidemark.functions import clean_email, clean_name, conform_country as conform_country_expr, is_valid_email
-from tidemark.plans.bronze import BRONZE_ORDER_COLUMNS
+from tidemark.plans.bronze import BRONZE_ORDER_COLUMNS, bronze_orders as bronze_orders_table
 from tidemark.plans.pipeline import RetailRun
 from tidemark.session import configure
 from tidemark.sources.feeds import read_feeds
@@ -27,21 +27,33 @@ def retail_run(spark: SparkSession, feeds_dir: str) -> RetailRun:
     return RetailRun(spark, feeds, last_run(feeds.runs), schedule=schedule(feeds.runs))
 
 
+def stored_table(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    """Store one table of the build in a new folder under the checkpoint root and return it read back."""
+    from tidemark.plans.build import storing
+    from tidemark.session import new_workspace
+
+    run = retail_run(spark, feeds_dir)
+    table = run.table(name)
+    if name == "bronze_orders":
+        table = bronze_orders_table(run.feeds.orders, run.ctx, with_payload=True)
+    return storing(new_workspace(spark, "tables"))(name, table).select(*run.table(name).columns)
+
+
 # ---- bronze ----------------------------------------------------------------
 
 def bronze_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every customer feed row, typed and audit-stamped."""
-    return retail_run(spark, feeds_dir).bronze_customers
+    return stored_table(spark, feeds_dir, "bronze_customers")
 
 
 def bronze_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every product catalog row, typed and audit-stamped."""
-    return retail_run(spark, feeds_dir).bronze_products
+    return stored_table(spark, feeds_dir, "bronze_products")
 
 
 def bronze_orders(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Full refresh of bronze orders: one row per distinct record hash."""
-    return retail_run(spark, feeds_dir).bronze_orders.select(*BRONZE_ORDER_COLUMNS)
+    return stored_table(spark, feeds_dir, "bronze_orders").select(*BRONZE_ORDER_COLUMNS)
 
 
 # ---- conforming helpers over the customer feed ------------------------------
@@ -94,7 +106,7 @@ def silver_order_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every rejected customer, product, order and order line with its reason, batch and time."""
-    return retail_run(spark, feeds_dir).silver_quarantine
+    return stored_table(spark, feeds_dir, "silver_quarantine")
 
 
 def quarantine_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -134,12 +146,12 @@ def products_snapshot(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Type 2 products: first versions backdated to 1900-01-01, open versions ending 9999-12-31."""
-    return retail_run(spark, feeds_dir).dim_products
+    return stored_table(spark, feeds_dir, "dim_products")
 
 
 def dim_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Type 1 customers with a surrogate key, full name and days since signup."""
-    return retail_run(spark, feeds_dir).dim_customers
+    return stored_table(spark, feeds_dir, "dim_customers")
 
 
 def dim_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -149,17 +161,17 @@ def dim_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def fct_order_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Accepted order lines priced at order time through the product history, with dimension keys."""
-    return retail_run(spark, feeds_dir).fct_order_items
+    return stored_table(spark, feeds_dir, "fct_order_items")
 
 
 def fct_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per order date and channel: orders, lines, customers, units, gross and promo revenue, average order."""
-    return retail_run(spark, feeds_dir).fct_daily_sales
+    return stored_table(spark, feeds_dir, "fct_daily_sales")
 
 
 def dq_layer_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Row counts of eleven layer tables, with silver reject counts and rejection percentages."""
-    return retail_run(spark, feeds_dir).dq_layer_reconciliation
+    return stored_table(spark, feeds_dir, "dq_layer_reconciliation")
 
 
 # ---- builds -------------------------------------------------------------------
@@ -396,7 +408,7 @@ def publish_if_clean(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Publish fct_daily_sales only when the error-level reconciliation and rate checks pass."""
     from tidemark.checks.suite import Publisher, publish_if_clean as gate_and_publish
     from tidemark.plans.build import build
-    from tidemark.session import new_workspace
+    from tidemark.session import checkpoint_root, new_workspace
 
     configure(spark)
     feeds = read_feeds(spark, feeds_dir)
@@ -410,7 +422,8 @@ def publish_if_clean(spark: SparkSession, feeds_dir: str) -> DataFrame:
         "check_daily_reconciles": core.check_aggregate_reconciles(run.fct_daily_sales, run.fct_order_items),
         "check_quarantine_rate": core.check_quarantine_rate(run.dq_layer_reconciliation, ctx.quarantine_error_pct),
     }
-    return gate_and_publish(gates, run.fct_daily_sales, Publisher(spark, f"{root}/published/fct_daily_sales"))
+    # A lasting place, so a failed gate leaves the copy published before.
+    return gate_and_publish(gates, run.fct_daily_sales, Publisher(spark, f"{checkpoint_root(spark)}/tidemark/published/fct_daily_sales"))
 
 
 # ---- reports ------------------------------------------------------------------

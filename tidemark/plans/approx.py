@@ -45,12 +45,12 @@ def approx_top_products(fact: DataFrame, share: float = 0.01, k: int = 2000) ->
     """Products selling more than ``share`` of all units, with estimated units.
 
     With ``k`` counters an estimate is at most N/(k+1) below the truth and never
-    above it, so reporting estimates above ``share - 1/(2k)`` of N includes every
-    product above ``share`` and no product at or below ``share - 1/k``.
+    above it, so reporting estimates above ``share - 1/(k+1)`` of N includes every
+    product above ``share`` and none at or below ``share - 1/(k+1)``.
     """
     total = fact.agg(F.sum("quantity")).scalar()
     est = heavy_hitters(fact, "product_id", "quantity", k)
-    threshold = total * F.lit(share - 0.5 / k)
+    threshold = total * F.lit(share - 1 / (k + 1))
     return est.filter(F.col("estimate") > threshold).select(
         F.col("item").alias("product_id"), F.col("estimate").cast("bigint").alias("est_units")
     )

@@ -21,12 +21,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.checks.suite import run_checks
+from tidemark.checks.suite import run_checks, store_flagged_failures
 from tidemark.context import RunContext
 from tidemark.operators.incremental import high_water_mark, incremental_slice, upsert
 from tidemark.plans import bronze as bronze_layer
 from tidemark.plans.build import FACT_CLUSTER, materialize
-from tidemark.plans.check_suite import singular_checks, suite_tables
+from tidemark.plans.check_suite import all_checks, suite_tables
 from tidemark.plans.history import snapshot_step
 from tidemark.plans.pipeline import RetailRun
 from tidemark.sources.feeds import Feeds
@@ -187,7 +187,9 @@ class ScheduledPipeline:
             self._stop("tables", stop_after)
             if self.scope.checks:
                 tables = suite_tables(run)
-                results = run_checks(tables, singular_checks(ctx)).withColumn("run_id", F.lit(ctx.run_id))
+                checks = all_checks(ctx)
+                store_flagged_failures(tables, checks, f"{self.store.root}/_check_failures/run={ctx.run_id}-{ctx.attempt}")
+                results = run_checks(tables, checks).withColumn("run_id", F.lit(ctx.run_id))
                 self.check_results.append(self.store.stage("check_results", results, ctx.run_id))
 
     def _keeper(self, ctx: RunContext, fact: DataFrame | None = None):
