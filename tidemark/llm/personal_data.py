@@ -76,11 +76,15 @@ def _surrogate(key: str) -> Column:
     at = F.instr("identity", "@")
     email = F.array_join(F.transform(places, lambda c, i: F.when(i + 1 >= at, c).when(c.rlike("[0-9]"), from_set("0123456789", c, i))
                                      .when(c.rlike("[a-z]"), from_set("abcdefghijklmnopqrstuvwxyz", c, i)).otherwise(c)), "")
+    # Short mailbox names and made-up surnames run out, so every fourth attempt makes them longer.
+    longer = F.floor(F.col("attempt") / 4).cast("int")
+    more = F.translate(F.substring(F.sha2(seed, 256), F.lit(1), longer), "0123456789", "ghijklmnop")
+    email = F.concat(F.substring(email, F.lit(1), at - 1), more, F.substring(email, at, F.length(email)))
     address = F.concat_ws(".", *[(F.pmod(draw(i), F.lit(254)) + 1).cast("string") for i in range(4)])
     person = F.lit(None).cast("string")
     for (_, script), names in GIVEN_NAMES.items():
         parts = SURNAME_PARTS[script]
-        surname = F.initcap(F.concat(_pick(parts, draw("a")), _pick(parts, draw("b")), _pick(parts, draw("c"))))
+        surname = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), longer + 2), lambda i: _pick(parts, drawn(None, i))), ""))
         person = F.when(F.split("identity", " ")[0].isin(names), F.concat_ws(" ", _pick(names, draw("given")), surname)).otherwise(person)
     kind = F.col("kind")
     return (F.when(kind == "email", email).when(kind == "key", hexes).when(kind == "address", address)
@@ -114,25 +118,26 @@ def _in_format(kind: Column, entity: Column, surrogate: Column) -> Column:
             .when(kind.isin("key", "email") & (entity == F.upper(entity)), F.upper(surrogate)).otherwise(surrogate))
 
 
-def replace_personal_data(documents: DataFrame, key: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def replace_personal_data(documents: DataFrame, key: str, *, text_column: str = "text") -> DataFrame:
     """Replace every detected entity of ``text_column`` by its surrogate; ``key`` is secret and makes the choice repeatable.
 
-    Returns the rows with all their columns, the text replaced. ``id_column``
-    holds distinct values. Null and empty texts, and texts without entities, stay
-    as they are.
+    Returns the rows with all their columns, the text replaced. Rows need no
+    distinct ids: repeated rows stay, and get the same surrogates. Null and empty
+    texts, and texts without entities, stay as they are.
     """
-    text, marked = F.col(text_column), has_entity(F.col(text_column))
-    hit = stored(documents.where(marked).select(F.col(id_column).alias("id"), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("found"),
-                                                F.split(text, ENTITY, -1).alias("gaps")), "texts-with-entities")
-    found = hit.select("id", F.posexplode("found").alias("place", "entity")).withColumn("kind", _kind(F.col("entity")))
+    text, marked = F.col(f"`{text_column}`"), has_entity(F.col(f"`{text_column}`"))
+    # The text itself is stored as the gaps between its entities; rows are told apart by a number stored with them.
+    others = F.struct(*[F.lit("").alias(name) if name == text_column else F.col(f"`{name}`") for name in documents.columns])
+    hit = stored(documents.where(marked).select(F.monotonically_increasing_id().alias("row"), others.alias("others"),
+                                                F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("found"), F.split(text, ENTITY, -1).alias("gaps")),
+                 "texts-with-entities")
+    found = hit.select("row", F.posexplode("found").alias("place", "entity")).withColumn("kind", _kind(F.col("entity")))
     found = stored(found.withColumn("identity", _identity(F.col("kind"), F.col("entity"))), "found-entities")
     surrogates = assign_surrogates(found, key)
     written = (found.join(surrogates, ["kind", "identity"])
-               .select("id", F.struct("place", _in_format(F.col("kind"), F.col("entity"), F.col("surrogate")).alias("new")).alias("at"))
-               .groupBy("id").agg(F.array_sort(F.collect_list("at")).alias("new")))
+               .select("row", F.struct("place", _in_format(F.col("kind"), F.col("entity"), F.col("surrogate")).alias("new")).alias("at"))
+               .groupBy("row").agg(F.array_sort(F.collect_list("at")).alias("new")))
     pieces = F.zip_with("gaps", F.col("new.new"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-    replaced = hit.join(written, "id").select(F.col("id").alias("_entity_id"), F.array_join(pieces, "").alias("_entity_text"))
-    others = [text if name == text_column else F.col(f"`{name}`") for name in documents.columns]
-    changed = documents.where(marked).join(replaced, F.col(id_column) == F.col("_entity_id")).select(
-        *[F.col("_entity_text").alias(name) if name == text_column else F.col(f"`{name}`") for name in documents.columns])
-    return documents.where(~marked).select(*others).unionByName(changed)
+    changed = hit.join(written, "row").select(
+        *[F.array_join(pieces, "").alias(name) if name == text_column else F.col("others")[name].alias(name) for name in documents.columns])
+    return documents.where(~marked).unionByName(changed)
