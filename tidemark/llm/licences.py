@@ -44,17 +44,25 @@ SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
 ]
 
 
-def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines, with one space for every run of punctuation and white space, in one spelling."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[\s\p{Punct}]*(?:copyright\s*(?:\(c\)|©|[0-9])|\(c\)\s|©|all rights reserved).*$", " ")
-    plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[\s\p{Punct}\p{Pd}\p{Pi}\p{Pf}]+", " "), F.lit(" "))
+def _plain_lines(text: Column) -> Column:
+    """Lines in lower case with one space for every run of punctuation and white space; copyright lines and empty ones are left out."""
+    def plain(line: Column) -> Column:
+        kept = F.regexp_replace(line, r"(?m)^[\s\p{Punct}]*(?:copyright\s*(?:\(c\)|©|[0-9])|\(c\)\s|©|all rights reserved).*$", " ")
+        return F.trim(F.regexp_replace(kept, r"[\s\p{Punct}\p{Pd}\p{Pi}\p{Pf}]+", " "))
+
+    return F.filter(F.transform(F.split(F.lower(text), "\n"), plain), lambda line: line != "")
+
+
+def _in_one_spelling(plain: Column) -> Column:
+    plain = F.concat(F.lit(" "), plain, F.lit(" "))
     for other, kept in EQUIVALENT.items():
         plain = F.replace(plain, F.lit(f" {other} "), F.lit(f" {kept} "))
     return F.trim(plain)
 
 
-def _digest(text: Column) -> Column:
-    return F.sha2(canonical(text).cast("binary"), 256)
+def canonical(text: Column) -> Column:
+    """Lower case, without copyright lines, with one space for every run of punctuation and white space, in one spelling."""
+    return _in_one_spelling(F.array_join(_plain_lines(text), " "))
 
 
 def scan_licences(documents: DataFrame, known: DataFrame | None = None, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -67,11 +75,11 @@ def scan_licences(documents: DataFrame, known: DataFrame | None = None, *, id_co
     ignored.
     """
     known = known if known is not None else documents.sparkSession.createDataFrame(KNOWN, "licence string, text string")
-    digests = known.where(canonical(F.col("text")) != "").select(_digest(F.col("text")).alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    lines = texts.select("id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.trim("line") != "")
-    units = texts.where("text is not null").select("id", F.lit(True).alias("whole"), _digest(F.col("text")).alias("digest")).unionByName(
-        lines.select("id", F.lit(False).alias("whole"), _digest(F.col("line")).alias("digest")))
+    digests = known.where(canonical(F.col("text")) != "").select(F.sha2(canonical(F.col("text")).cast("binary"), 256).alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
+    unit = lambda whole, plain: F.struct(F.lit(whole).alias("whole"), plain.alias("plain"))
+    texts = documents.select(F.col(id_column).alias("id"), _plain_lines(F.col(text_column)).alias("lines"))
+    units = (texts.select("id", F.inline(F.concat(F.array(unit(True, F.array_join("lines", " "))), F.transform(F.array_distinct("lines"), lambda line: unit(False, line)))))
+             .select("id", "whole", F.sha2(_in_one_spelling(F.col("plain")).cast("binary"), 256).alias("digest")))
     found = units.join(digests, "digest").groupBy("id").agg(
         F.max(F.when(F.col("whole"), F.col("licence"))).alias("whole_text"), F.array_sort(F.collect_set("licence")).alias("licences"))
-    return texts.select("id").join(found, "id", "left").select(F.col("id").alias(id_column), "whole_text", F.coalesce("licences", F.array().cast("array<string>")).alias("licences"))
+    return documents.select(F.col(id_column).alias("id")).join(found, "id", "left").select(F.col("id").alias(id_column), "whole_text", F.coalesce("licences", F.array().cast("array<string>")).alias("licences"))
