@@ -76,3 +76,15 @@ def test_publish_keeps_previous_copy_when_a_gate_fails(spark, tmp_path):
     out = publish_if_clean({"gate": failing}, spark.createDataFrame([(2,)], "v long"), publisher).collect()
     assert out[0]["status"] == "error"
     assert publisher.current().collect()[0]["v"] == 1
+
+
+def test_combination_expression_flatten_and_daily_checks_fire(spark):
+    # Made-up lines: a repeated pair, a repeated pair with a null, and an order whose line is missing.
+    lines = spark.createDataFrame([(1, 0, 5), (1, 0, 6), (1, 1, None), (None, 2, 1), (None, 2, 1)], "order_id long, line_number int, n long")
+    assert {tuple(r) for r in core.check_unique_combination(lines, ["order_id", "line_number"]).collect()} == {(1, 0, 2), (None, 2, 2)}
+    assert sorted(r["n"] for r in core.check_expression(lines, F.col("n") > 5).collect()) == [1, 1, 5]
+    orders = spark.createDataFrame([(1, 3), (2, 0), (3, 1)], "order_id long, payload_item_count int")
+    assert [tuple(r) for r in core.check_flatten_complete(orders, lines).collect()] == [(3, 1, 0)]
+    fact = spark.createDataFrame([(Decimal("10.00"), 1)], "line_amount decimal(18,2), quantity long")
+    daily = spark.createDataFrame([(Decimal("10.00"), 2)], "gross_revenue decimal(28,2), units_sold long")
+    assert [tuple(r) for r in core.check_aggregate_reconciles(daily, fact).collect()] == [(Decimal("10.00"), Decimal("10.00"), 1, 2)]

@@ -1,11 +1,14 @@
 """Scheduled runs over a small made-up feed: restarts, reruns and full refreshes."""
 
 from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import make_feeds, ts
 from tidemark.context import schedule
-from tidemark.plans.schedule import BRONZE_ONLY, FACT_ONLY, ScheduledPipeline, replay_stops
+from tidemark.plans.schedule import BRONZE_ONLY, FACT_ONLY, ScheduledPipeline, next_fact, replay_stops
+from tidemark.sources.feeds import Feeds
 
 # Made-up feed: late rows, a replay, a correction and one far-future order.
 CUSTOMERS = [("7", "ann", "lee", "a@b.co", "US", "2023-01-01", "2023-01-01 00:00:00", "c", ts("2023-01-01 00:00:00"))]
@@ -71,7 +74,6 @@ def test_rerunning_committed_runs_changes_nothing(spark, feeds, tmp_path):
     before = rows(p.table("fct_order_items"))
     assert p.run(runs[-1]) is False
     restarted = ScheduledPipeline(spark, feeds, str(tmp_path), FACT_ONLY)
-    restarted.store.recover()
     restarted.replay(runs)
     assert rows(restarted.table("fct_order_items")) == before
 
@@ -90,3 +92,20 @@ def test_persisted_snapshot_equals_single_pass_history(spark, feeds, tmp_path):
     runs = schedule(feeds.runs)
     persisted = ScheduledPipeline(spark, feeds, str(tmp_path), HISTORY_ONLY).replay(runs).table("products_snapshot")
     assert rows(persisted) == rows(product_history(feeds.products, runs))
+
+
+def test_separate_loads_continue_one_history_and_carry_new_columns(spark, feeds, tmp_path):
+    runs = schedule(feeds.runs)
+    assert ScheduledPipeline(spark, feeds, str(tmp_path), BRONZE_ONLY).run_next(runs) == runs[0]
+    grown = Feeds(customers=feeds.customers, products=feeds.products, orders=feeds.orders.withColumn("till", F.lit("t1")), runs=feeds.runs)
+    later = ScheduledPipeline(spark, grown, str(tmp_path), BRONZE_ONLY)
+    assert later.run_next(runs) == runs[1]
+    tills = {(r["order_id"], r["_batch_id"]): r["till"] for r in later.table("bronze_orders").collect()}
+    assert tills[(1, "b1")] is None and tills[(5, "b2")] == "t1"
+
+
+def test_fact_merge_adds_new_columns(spark, feeds, tmp_path):
+    runs = schedule(feeds.runs)
+    fact = ScheduledPipeline(spark, feeds, str(tmp_path), FACT_ONLY).replay(runs[:1]).table("fct_order_items")
+    merged = next_fact(fact, fact.drop("order_month").withColumn("till", F.lit("t1")), runs[1])
+    assert {r["order_id"]: r["till"] for r in merged.collect()} == {1: None, 2: "t1"}

@@ -536,6 +536,23 @@ def scheduled_runs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return count_tables({name: pipeline.table(name) for name in BUILD_TABLES})
 
 
+def run_next_load(spark: SparkSession, feeds_dir: str, root: str) -> DataFrame:
+    """Execute the next scheduled run that is due, continuing the tables kept under ``root``.
+
+    Call it once per load with the same ``root``. Returns the size of each table;
+    when no run is due, the tables stay as they are.
+    """
+    from tidemark.operators.gates import count_tables
+    from tidemark.plans.pipeline import BUILD_TABLES
+    from tidemark.plans.schedule import ScheduledPipeline
+
+    configure(spark)
+    feeds = read_feeds(spark, feeds_dir)
+    pipeline = ScheduledPipeline(spark, feeds, root)
+    pipeline.run_next(schedule(feeds.runs))
+    return count_tables({name: pipeline.table(name) for name in BUILD_TABLES})
+
+
 def incremental_vs_full_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per order date where the incrementally kept fact differs from a full rebuild
     at the last run (same product history)."""

@@ -17,6 +17,12 @@ BRONZE_ORDER_COLUMNS = [
     "_record_hash", "_source_system", "_loaded_at", "_batch_id",
 ]
 AUDIT_COLUMNS = ["_record_hash", "_source_system", "_loaded_at", "_batch_id"]
+ORDER_FEED_COLUMNS = ["order_id", "customer_id", "order_ts", "payload", "store_code", "_source_file", "_ingested_at"]
+
+
+def new_order_columns(raw: DataFrame) -> tuple[str, ...]:
+    """Columns that the order feed has gained; bronze carries them as they are."""
+    return tuple(c for c in raw.columns if c not in ORDER_FEED_COLUMNS)
 
 
 def stamp_audit(df: DataFrame, hash_columns: list[str], ctx: RunContext) -> DataFrame:
@@ -92,16 +98,16 @@ def first_copy_per_hash(typed: DataFrame) -> DataFrame:
 
 def bronze_orders(raw: DataFrame, ctx: RunContext, with_payload: bool = True) -> DataFrame:
     """Full refresh: each distinct version (record hash) once, raw and parsed payload kept."""
-    kept = first_copy_per_hash(type_orders(raw))
-    return finish_bronze_orders(kept, ctx, with_payload)
+    added = new_order_columns(raw)
+    return finish_bronze_orders(first_copy_per_hash(type_orders(raw, added)), ctx, with_payload, added)
 
 
-def finish_bronze_orders(kept: DataFrame, ctx: RunContext, with_payload: bool = True) -> DataFrame:
+def finish_bronze_orders(kept: DataFrame, ctx: RunContext, with_payload: bool = True, added: tuple[str, ...] = ()) -> DataFrame:
     out = kept.withColumns({
         "_source_system": F.lit(ctx.source_system),
         "_loaded_at": ctx.as_of_lit(),
         "_batch_id": F.lit(ctx.batch_id),
-    }).select(*BRONZE_ORDER_COLUMNS)
+    }).select(*BRONZE_ORDER_COLUMNS, *added)
     if with_payload:
         out = out.withColumn("payload", parse_json("payload_text"))
     return out

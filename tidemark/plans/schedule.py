@@ -71,9 +71,10 @@ def next_bronze_orders(prev: DataFrame | None, visible_orders: DataFrame, ctx: R
     mark = high_water_mark(prev, "order_ts", cap=ctx.as_of)
     if seen_until is not None:
         visible_orders = visible_orders.filter(F.col("_ingested_at") > F.lit(seen_until).cast("timestamp_ntz"))
-    typed = bronze_layer.type_orders(visible_orders)
+    added = bronze_layer.new_order_columns(visible_orders)
+    typed = bronze_layer.type_orders(visible_orders, added)
     window = incremental_slice(typed, "order_ts", mark, BRONZE_LOOKBACK_DAYS, keep_nulls=True)
-    fresh = bronze_layer.finish_bronze_orders(bronze_layer.first_copy_per_hash(window), ctx)
+    fresh = bronze_layer.finish_bronze_orders(bronze_layer.first_copy_per_hash(window), ctx, added=added)
     return upsert(prev, fresh, ["_record_hash"], keep="target")
 
 
@@ -102,17 +103,19 @@ def next_fact(prev: DataFrame | None, rebuilt: DataFrame, ctx: RunContext,
     if mark is None:
         mark = high_water_mark(prev, "order_ts")
     window = incremental_slice(rebuilt, "order_ts", mark, FACT_LOOKBACK_DAYS, keep_nulls=False)
-    return upsert(prev.select(*rebuilt.columns), window, ["order_item_key"], keep="source")
+    # The stored fact has its month folder as a column, which is derived anew on writing.
+    return upsert(prev.drop("order_month"), window, ["order_item_key"], keep="source")
 
 
 class ScheduledPipeline:
-    """Runs scheduled loads against a table store."""
+    """Runs scheduled loads against a table store, continuing from what is committed under ``root``."""
 
     def __init__(self, spark: SparkSession, feeds: Feeds, root: str, scope: Scope = FULL):
         self.spark = spark
         self.feeds = feeds
         self.scope = scope
         self.store = TableStore(spark, root)
+        self.store.recover()
         self.root = root.rstrip("/")
         self.check_results: list[DataFrame] = []
         self._done: dict[str, DataFrame] = {}
@@ -133,6 +136,13 @@ class ScheduledPipeline:
         self.store.commit(ctx.run_id, ctx.attempt, ctx.as_of.isoformat(sep=" "))
         return True
 
+    def run_next(self, runs: list[RunContext]) -> RunContext | None:
+        """Execute the first run of the schedule that is not committed yet; None when all are."""
+        due = next((ctx for ctx in runs if not self.store.is_committed(ctx.run_id)), None)
+        if due is not None:
+            self.run(due)
+        return due
+
     def _stop(self, stage: str, stop_after: str | None) -> None:
         if stop_after == stage:
             raise RunInterrupted(stage)
