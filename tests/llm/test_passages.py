@@ -51,6 +51,20 @@ def test_components_of_chains_stars_and_loops(spark):
         assert got == {**{i: 10 for i in range(10, 41)}, **{i: 5 for i in [5, *range(50, 60)]}, 98: 98, 99: 98}
 
 
+def test_components_of_more_nodes_than_a_part_holds(spark):
+    # Links of one group lie far apart, in different batches; parts hand on their links after every batch.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        links = spark.range(0, 300, 1, 1).selectExpr("1000 + id as a", "id % 100 as b")
+        for one_task in (0, 1000):
+            got = [(r.id, r.component) for r in connected_components(links, one_task, most_nodes=10).collect()]
+            assert sorted(got) == sorted([(i, i) for i in range(100)] + [(1000 + i, i % 100) for i in range(300)])
+            chain = connected_components(spark.range(0, 200, 1, 1).selectExpr("(id * 77) % 200 as a", "(id * 77) % 200 + 1 as b"), one_task, most_nodes=10)
+            assert sorted((r.id, r.component) for r in chain.collect()) == [(i, 0) for i in range(201)]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_near_duplicates_of_odd_and_chained_texts(spark):
     rows = [(7, edited()), (3, edited(5)), (9, edited(5, 30)), (4, edited(5, 30, 50)), (20, edited(*range(0, 60, 7))),
             (1, None), (2, ""), (5, " \t\n"), (11, "one"), (10, "ONE"), (12, "one two"), (13, edited().upper()), (14, "a b c " * 5000), (15, "a b c")]
