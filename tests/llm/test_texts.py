@@ -67,6 +67,18 @@ def test_page_texts_hold_the_article_alone(spark):
     assert {r.page_id: r.text for r in pages.extract_texts(spark.createDataFrame(odd, "page_id long, url string, html string")).collect()}[4] == "yes é x"
 
 
+def page_texts(spark, bodies):
+    rows = [(i, f"http://h.example/{i}", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    return {r.page_id: r.text for r in pages.extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_blocks_that_few_pages_have_stay(spark):
+    plain = [f"<article><h1>Title {i}</h1><p>Text {i}</p></article>" for i in range(40)]
+    rare = "<article><h1>T</h1><p>a</p><ul><li>b<li>c</ul><blockquote>d</blockquote><h2>e</h2><table><tr><td>f</table></article><div>no</div>"
+    got = page_texts(spark, [*plain, rare, rare.replace("T", "U")])
+    assert got[0] == "Title 0\nText 0" and got[40] == "T\na\nb\nc\nd\ne\nf" and got[41] == "U\na\nb\nc\nd\ne\nf"
+
+
 def test_top_products_equal_brute_force_with_ties(spark):
     rng = np.random.default_rng(3)
     vectors = np.concatenate([rng.integers(-90, 90, (150, 8)), np.tile(rng.integers(-90, 90, (1, 8)), (20, 1))])

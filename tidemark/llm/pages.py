@@ -101,11 +101,11 @@ def article_slots(wrapper: list[tuple[str, str]]) -> list[str]:
 def read_page(page: str, wanted: frozenset[str]) -> str:
     """Text of the wanted slots: a line for each block, white space within it collapsed.
 
-    Slots that the wrapper has not seen count if they lie inside a wanted one.
+    Slots that the wrapper has not seen count if they lie inside a wanted one or a marked article.
     """
     found = list(slots(page))
     paths = {path for kind, path, _ in found if kind == "text"}
-    kept = {path for path in paths if ".furniture" not in path and (path in wanted or any(path.startswith(slot + "/") for slot in wanted))}
+    kept = {path for path in paths if ".furniture" not in path and (path in wanted or {"article", "main"} & set(path.split("/")) or any(path.startswith(slot + "/") for slot in wanted))}
     if not kept:
         kept = set(article_slots([("#" + path, "") for path in paths]))
     blocks, block = [], []
