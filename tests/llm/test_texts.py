@@ -79,6 +79,17 @@ def test_blocks_that_few_pages_have_stay(spark):
     assert got[0] == "Title 0\nText 0" and got[40] == "T\na\nb\nc\nd\ne\nf" and got[41] == "U\na\nb\nc\nd\ne\nf"
 
 
+def test_wrappers_tell_content_from_furniture(spark):
+    notice = "<div class='zz'><p>We value your privacy</p></div>"
+    bodies = [f"{notice}<div><p>Story {i}</p><p>More of {i}</p></div><div class='comments'>c{i}</div>" for i in range(8)]
+    assert page_texts(spark, bodies) == {i: f"Story {i}\nMore of {i}" for i in range(8)}
+    assert page_texts(spark, bodies[:1] * 8)[5] == "We value your privacy\nStory 0\nMore of 0"  # copies do not make a template
+    layout = [f"<div class='sidebar-layout'><p>A long story {i}</p><div class='sidebar'>s{i}</div></div><p>{i} min</p>" for i in range(5)]
+    assert page_texts(spark, layout) == {i: f"A long story {i}\n{i} min" for i in range(5)}
+    for name in ("no-sidebar", "has-sidebar"):
+        assert page_texts(spark, [f"<div class='{name}'><article><header><h1>T</h1></header><p>x</p></article></div>"]) == {0: "T\nx"}
+
+
 def test_top_products_equal_brute_force_with_ties(spark):
     rng = np.random.default_rng(3)
     vectors = np.concatenate([rng.integers(-90, 90, (150, 8)), np.tile(rng.integers(-90, 90, (1, 8)), (20, 1))])

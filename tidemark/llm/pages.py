@@ -1,25 +1,30 @@
-"""Main texts of web pages by wrappers inferred from pages of the same host.
-
-Pages of one host come from few templates. A wrapper is a regular expression
-without alternatives over markup: tags, text slots, optional groups and repeated
-groups. It starts as the first page's tags; each further page is aligned with
-it, and what differs becomes a repeated group, if it repeats what stands beside
-it, or an optional one. Slots that hold the article are then told from menus,
-notices and other furniture, and every page of the host is read through them.
+"""Main texts of web pages by wrappers inferred from all pages of the same host.
+
+Pages of one host come from few templates. Blocks of text are aligned by their
+slot, which is the path of elements around them. A page that marks an article or
+main part is read from it, whole. On other pages the host's wrapper tells content
+from furniture: a block that stands in the same slot on nearly every page belongs
+to the template, and blocks that vary are content. Class names such as "comments"
+are hints; they do not count for an element that holds most of its pages' text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_PAGES = 6  # pages of a host that its wrapper is inferred from
+from tidemark.llm.scratch import stored
+
+# A block belongs to the template if it stands on so many different pages of a host, and on this share of them.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.9
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<", re.DOTALL | re.IGNORECASE)
@@ -34,118 +39,142 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 
-def slots(page: str) -> Iterator[tuple[str, str, str]]:
-    """The page's markup and text in order, as (kind, tag path, text); kinds are "tag", "text" and "break"."""
-    path: list[str] = []
+def blocks(page: str) -> Iterator[tuple[str, str]]:
+    """The page's blocks of text in order, as (slot, text with character references).
+
+    A slot is the path of elements around the block. Furniture elements end in
+    "!"; elements whose class, id or role hints at furniture have that name after "?".
+    """
+    names: list[str] = []
+    steps: list[str] = []
+    block: list[str] = []
     for match in _TOKEN.finditer(page):
         token, name = match.group(), (match.group(3) or "").lower()
         if not name:
-            if match.group(1) or token[:2] in ("<!", "<?"):
-                continue
-            yield "text", "/".join(path), token
+            if not match.group(1) and token[:2] not in ("<!", "<?"):
+                block.append(token)
             continue
-        if name not in INLINE:
-            yield "break", "", ""
-        if match.group(2):
-            if any(step.split(".")[0] == name for step in path):
-                while path.pop().split(".")[0] != name:
-                    pass
-            yield "tag", "/" + name, ""
+        if name in INLINE:
+            if name == "br":
+                block.append(" ")
             continue
-        marks = " ".join(filter(None, (part for found in _NAMED.findall(match.group(4)) for part in found)))
-        step = name + (".furniture" if name in FURNITURE or _FURNITURE_NAME.search(marks) and name not in ("body", "html", "article", "main") else "")
-        yield "tag", step, ""
-        if name in INLINE or name in EMPTY or match.group(4).endswith("/"):
+        if block:
+            yield "/".join(steps), "".join(block)
+            block = []
+        if match.group(2):
+            if name in names:
+                while names.pop() != name:
+                    steps.pop()
+                steps.pop()
             continue
-        if name in SELF_CLOSING and path and path[-1].split(".")[0] == name:
-            path.pop()
-        path.append(step)
-
-
-def infer_wrapper(pages: list[str]) -> list[tuple[str, str]]:
-    """Align pages into one sequence of (token, mark); marks are "" (always there), "?" (optional) and "+" (repeated)."""
-    wrapper: list[tuple[str, str]] = []
-    for number, page in enumerate(pages):
-        tokens = [path if kind == "tag" else "#" + path for kind, path, text in slots(page) if kind == "tag" or kind == "text" and text.strip()]
-        folded: list[tuple[str, str]] = []
-        for token in tokens:  # a block that repeats the one before it becomes a repeated group
-            folded.append((token, ""))
-            for size in range(1, 9):
-                if len(folded) >= 2 * size and [t for t, _ in folded[-size:]] == [t for t, _ in folded[-2 * size:-size]]:
-                    folded[-2 * size:] = [(t, "+") for t, _ in folded[-size:]]
-                    break
-        if not number:
-            wrapper = folded
+        if name in EMPTY or match.group(4).endswith("/"):
             continue
-        merged: list[tuple[str, str]] = []
-        for what, a, b, c, d in SequenceMatcher(None, [t for t, _ in wrapper], [t for t, _ in folded], autojunk=False).get_opcodes():
-            if what == "equal":
-                merged += [(old[0], max(old[1], new[1], key=len) if old[1] != "?" else "?") for old, new in zip(wrapper[a:b], folded[c:d], strict=True)]
-            else:
-                merged += [(t, mark or "?") for t, mark in wrapper[a:b] + folded[c:d]]
-        wrapper = merged
-    return wrapper
+        if name in SELF_CLOSING and names and names[-1] == name:
+            names.pop()
+            steps.pop()
+        names.append(name)
+        steps.append(name + ("!" if name in FURNITURE else "" if name in ("body", "html", "article", "main") else _hint(match.group(4))))
+    if block:
+        yield "/".join(steps), "".join(block)
+
 
+@lru_cache(100_000)
+def _hint(attributes: str) -> str:
+    """The first name that hints at furniture, after "?", without digits, which often number the elements of a page."""
+    words = " ".join(part for found in _NAMED.findall(attributes) for part in found).split()
+    return next(("?" + re.sub(r"[0-9/!?]+", "", word) for word in words if _FURNITURE_NAME.search(word)), "")
 
-def article_slots(wrapper: list[tuple[str, str]]) -> list[str]:
-    """Tag paths of the wrapper's text slots that hold the article.
 
-    Slots inside furniture never do. If the page marks an article or main part,
-    only slots inside it do.
+@lru_cache(100_000)
+def _place(slot: str) -> tuple[bool, bool, tuple[str, ...]]:
+    """Whether a slot lies in a marked article, whether in furniture, and the elements around it that hints speak against.
+
+    Hints outside a marked article do not concern it, and its header is part of it.
     """
-    open_slots = sorted({token[1:] for token, _ in wrapper if token.startswith("#") and ".furniture" not in token})
-    marked = [path for path in open_slots if {"article", "main"} & set(path.split("/"))]
-    return marked or open_slots
+    steps = slot.split("/")
+    start = next((i for i, step in enumerate(steps) if step in ("article", "main")), None)
+    furniture = any(step.endswith("!") and (start is None or i < start or step != "header!") for i, step in enumerate(steps))
+    return start is not None, furniture, tuple("/".join(steps[:i + 1]) for i, step in enumerate(steps) if "?" in step and i >= (start or 0))
+
 
+def _line(text: str) -> str:
+    return " ".join(html.unescape(text).split())
 
-def read_page(page: str, wanted: frozenset[str]) -> str:
-    """Text of the wanted slots: a line for each block, white space within it collapsed.
 
-    Slots that the wrapper has not seen count if they lie inside a wanted one or a marked article.
+def _template_key(slot: str, line: str) -> str:
+    return blake2b(f"{slot}\n{line}".encode("utf-8", "replace"), digest_size=12).hexdigest()
+
+
+def candidates(page: str) -> tuple[bool, list[tuple[str, str]]]:
+    """Whether the page marks an article, and the blocks of it, or else of the page, that are not in furniture elements."""
+    found = [(slot, text) for slot, text in blocks(page) if not _place(slot)[1] and not text.isspace()]
+    marked = [(slot, text) for slot, text in found if _place(slot)[0]]
+    return bool(marked), marked or found
+
+
+def evidence(page: str) -> tuple[bool, dict[str, int]]:
+    """What a page tells about its host's wrapper: whether it marks an article, and characters by key.
+
+    Keys are "" for the page, hinted elements and, if no article is marked, its
+    blocks. A marked article without hints needs no wrapper and tells nothing.
     """
-    found = list(slots(page))
-    paths = {path for kind, path, _ in found if kind == "text"}
-    kept = {path for path in paths if ".furniture" not in path and (path in wanted or {"article", "main"} & set(path.split("/")) or any(path.startswith(slot + "/") for slot in wanted))}
-    if not kept:
-        kept = set(article_slots([("#" + path, "") for path in paths]))
-    blocks, block = [], []
-    for kind, path, text in [*found, ("break", "", "")]:
-        if kind == "text" and path in kept:
-            block.append(text)
-        elif kind == "tag" and path == "br":
-            block.append(" ")
-        elif kind == "break" and block:
-            if line := " ".join(html.unescape("".join(block)).split()):
-                blocks.append(line)
-            block = []
-    return "\n".join(blocks)
+    marked, found = candidates(page)
+    if marked and not any(_place(slot)[2] for slot, _ in found):
+        return marked, {}
+    sizes: Counter[str] = Counter()
+    for slot, text in found:
+        line = _line(text)
+        for key in ("", *_place(slot)[2], *([] if marked else [_template_key(slot, line)])):
+            sizes[key] += len(line)
+    return marked, sizes
+
+
+def read_page(page: str, wrapper: frozenset[str] = frozenset()) -> str:
+    """The page's main text: a line for each block, white space within it collapsed.
+
+    ``wrapper`` holds the keys of the host's template blocks and of the elements
+    that hold its text in spite of hints. A page of template blocks alone keeps them.
+    """
+    marked, found = candidates(page)
+    lines = [(slot, line) for slot, text in found if wrapper.issuperset(_place(slot)[2]) and (line := _line(text))]
+    own = lines if marked or not wrapper else [(slot, line) for slot, line in lines if _template_key(slot, line) not in wrapper]
+    return "\n".join(line for _, line in own or lines)
 
 
-def _infer(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tell(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
-        found = [article_slots(infer_wrapper(sorted(page for page in pages if page))) for pages in batch.column(1).to_pylist()]
-        yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.string()))], names=["host", "wanted"])
+        told = [(host, digest, marked, key, size) for host, digest, page in zip(*(column.to_pylist() for column in batch.columns), strict=True)
+                for marked, sizes in [evidence(page)] for key, size in sizes.items()]
+        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in told], kind) for i, kind in enumerate((pa.string(), pa.int64(), pa.bool_(), pa.string(), pa.int64()))],
+                                         names=["host", "page", "marked", "key", "size"])
 
 
 def _read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
-        texts = [read_page(page.as_py() or "", frozenset(wanted.as_py() or ())) for page, wanted in zip(batch.column(2), batch.column(3), strict=True)]
+        texts = [read_page(page.as_py() or "", frozenset(wrapper.as_py() or ())) for page, wrapper in zip(batch.column(2), batch.column(3), strict=True)]
         yield pa.record_batch([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
+def infer_wrappers(hosted: DataFrame) -> DataFrame:
+    """Wrappers (``host``, ``wrapper``) from all different pages (``host``, ``html``) of each host."""
+    told = hosted.where(F.length("html") > 0).select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(
+        _tell, "host string, page long, marked boolean, key string, size long")
+    slots = stored(told.distinct().groupBy("host", "marked", "key").agg(F.count("*").alias("pages"), F.sum("size").alias("size")), "page-slots")
+    whole = slots.where("key = ''").select("host", "marked", F.col("pages").alias("all_pages"), F.col("size").alias("all_size"))
+    hinted = F.contains("key", F.lit("?"))
+    kept = slots.where((F.col("key") != "") & (hinted | (F.col("pages") >= TEMPLATE_PAGES))).join(whole, ["host", "marked"]).where(
+        F.when(hinted, 2 * F.col("size") > F.col("all_size")).otherwise(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")))
+    return kept.groupBy("host").agg(F.collect_set("key").alias("wrapper"))
+
+
 def extract_texts(pages: DataFrame) -> DataFrame:
     """Extract the main text of pages (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``url`` and ``text``, which is empty for null and empty
-    pages and those without text. Pages without a url are one host. Wrappers come
-    from a bounded sample of each host's pages; every page is read whole. Other
-    columns are ignored.
+    pages and those without text. Pages without a url are one host. Other columns
+    are ignored.
     """
     hosted = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.\-]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
-    first = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    chosen = hosted.where(F.length("html") > 0).select("page_id", "host").withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_PAGES)
-    sampled = pages.select("page_id", "html").join(chosen, "page_id").groupBy("host").agg(F.collect_list("html").alias("pages"))
-    wrappers = sampled.mapInArrow(_infer, "host string, wanted array<string>")
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return (hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "wanted")
+    return (hosted.join(infer_wrappers(hosted), "host", "left").select("page_id", "url", "html", "wrapper")
             .mapInArrow(_read, f"page_id {id_type}, url string, text string"))
