@@ -29,6 +29,14 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert first == again and first.split()[0] in personal_data.GIVEN_NAMES["female", "latin"] and other.split()[0] in personal_data.GIVEN_NAMES["male", "cyrillic"]
 
 
+def test_quick_check_misses_no_entity(spark):
+    # Made-up numbers and keys, each the only entity of its text.
+    alone = ["call +49 30 12 34 56, please", "key " + "ab1cd2ef" * 5, "KEY " + "ABCDEFAB" * 5, "at 1.2.3.4", "+1 (389) 555-5010", "(389) 555-5010", "4952 9359 0025 3052", "a@b.org", "Anna Berger"]
+    df = documents(spark, list(enumerate(alone + [text for text in PERSONAL if text] + ["1 2 3", "v1.2"])))
+    rows = df.select("text", personal_data.has_entity(df.text), df.text.rlike(personal_data.ENTITY)).collect()
+    assert [r[0] for r in rows if r[1] != r[2]] == [] and all(r[1] for r in rows[:len(alone)])
+
+
 def test_surrogates_of_many_entities_are_distinct(spark):
     people = spark.range(4000).selectExpr("'address' as kind", "concat_ws('.', 10, id div 250, id % 250, 1) as identity").unionByName(
         spark.range(3000).selectExpr("'person' as kind", "concat('Anna N', id) as identity"))

@@ -38,11 +38,13 @@ PATTERNS = {
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 _NUMBERS = "|".join(f"(?:{PATTERNS[kind]})" for kind in ("key", "address", "card", "phone"))
+# What every number and key holds: two digits with little between them, or the run of a key.
+_NUMBER_SIGNS = r"[0-9][ ./()\-]{0,3}[0-9]|[0-9a-f]{40}|[0-9A-F]{40}"
 
 
 def has_entity(text: Column) -> Column:
-    """Whether a text holds an entity. Few texts hold the signs that most patterns need, so those are looked for first."""
-    found = F.contains(text, F.lit("@")) & text.rlike(PATTERNS["email"]) | text.rlike("[0-9]{3}|[0-9][.]") & text.rlike(_NUMBERS) | text.rlike(PATTERNS["person"])
+    """Whether a text holds an entity. Signs that the patterns imply are looked for first, as few texts hold them."""
+    found = F.contains(text, F.lit("@")) & text.rlike(PATTERNS["email"]) | text.rlike(_NUMBER_SIGNS) & text.rlike(_NUMBERS) | text.rlike(PATTERNS["person"])
     return F.coalesce(found, F.lit(False))
 
 
