@@ -37,6 +37,26 @@ def test_quick_check_misses_no_entity(spark):
     assert [r[0] for r in rows if r[1] != r[2]] == [] and all(r[1] for r in rows[:len(alone)])
 
 
+def test_common_forms_of_numbers_and_names(spark):
+    # Made-up telephone numbers and persons.
+    phones = ["+33 1 23 45 67 89", "+33123456789", "+33.1.23.45.67.89", "+49 (0)30 123456", "+44 20 7946 0958", "+61 4 1234 5678", "+34 912 345 678", "+7 495 123-45-67",
+              "01 23 45 67 89", "01.23.45.67.89", "0123456789", "030 123456", "030/1234567", "(030) 123456", "020 7946 0958", "389-555-5010", "389.555.5010", "612 34 56 78", "91 234 56 78"]
+    people = ["Kevin Brown", "Jean-Pierre Dupont", "John F. Kennedy", "Johannes van der Berg", "Patrick O'Brien", "Ronald McDonald", "Сергей Иванов", "Sabine Müller-Schmidt"]
+    rows = [f"Zz {entity}, end." for entity in phones + people] + ["tel: 5550 1234, end.", "Dear Mr. Zbigniew Kowalski, end.", "Frau Schmidt, end."]
+    kept = ["From 2010 to 2020, 12 345 678 and 1.234.567,89.", "On 2024-01-15 at 10:30, 3 + 4 = 7.", "The Big House", "+5 points", "912 345 678 people"]
+    got = {r.doc_id: r.text for r in personal_data.replace_personal_data(documents(spark, list(enumerate(rows + kept))), "k").collect()}
+    for i, entity in enumerate(phones):
+        assert re.sub("[0-9]", "0", got[i]) == re.sub("[0-9]", "0", rows[i]) and got[i] != rows[i], entity
+    for i in range(len(phones), len(phones) + len(people)):
+        assert re.fullmatch(r"Zz [\w]+ \w+, end\.", got[i]) and got[i] != rows[i], rows[i]
+    assert re.fullmatch(r"tel: \d{4} \d{4}, end\.", got[len(rows) - 3]) and "5550 1234" not in got[len(rows) - 3]
+    assert re.fullmatch(r"Dear Mr\. \w+ \w+, end\.", got[len(rows) - 2]) and "Kowalski" not in got[len(rows) - 2]
+    assert re.fullmatch(r"Frau \w+, end\.", got[len(rows) - 1]) and "Schmidt" not in got[len(rows) - 1]
+    assert [got[len(rows) + i] for i in range(len(kept))] == kept
+    df = documents(spark, list(enumerate(rows + kept)))
+    assert df.where(personal_data.has_entity(df.text) != df.text.rlike(personal_data.ENTITY)).isEmpty()
+
+
 def test_surrogates_of_many_entities_are_distinct(spark):
     people = spark.range(4000).selectExpr("'address' as kind", "concat_ws('.', 10, id div 250, id % 250, 1) as identity").unionByName(
         spark.range(3000).selectExpr("'person' as kind", "concat('Anna N', id) as identity"))

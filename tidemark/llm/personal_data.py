@@ -11,30 +11,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.names import GIVEN_NAMES, TITLES
 from tidemark.llm.scratch import stored
 
-#: Given names by gender and script; a person is one of them followed by a capitalised surname.
-GIVEN_NAMES = {
-    ("female", "latin"): "Alice Anna Barbara Carmen Charlotte Claire Elena Emma Hannah Helena Isabel Julia Laura Lucia Maria Marie Sarah Sofia Sophie Teresa".split(),
-    ("male", "latin"): "Adam Antonio Carlos Daniel David Felix Hans Henry Jack James Jean John Jorge Karl Louis Michael Paul Peter Robert Thomas".split(),
-    ("female", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Наталья Ольга Софья Татьяна".split(),
-    ("male", "cyrillic"): "Алексей Андрей Борис Дмитрий Иван Михаил Николай Павел Пётр Сергей".split(),
-}
 #: Syllables of made-up surnames by script.
 SURNAME_PARTS = {
     "latin": "bar den fal gor hal ker lan mer nor pel ros sten tam var wen zel".split(),
     "cyrillic": "бар вол гор дан зор кал лен мар нов пол рос сан тар фед хол шев".split(),
 }
 
-_ALL_NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+
+def _any_of(names: list[str]) -> str:
+    """A pattern for any of the names, which branches on the first letters so that few of them are tried."""
+    if len(names) < 4:
+        return "|".join(sorted(names, reverse=True))
+    rest: dict[str, list[str]] = {}
+    for name in sorted(set(names), reverse=True):
+        rest.setdefault(name[:1], []).append(name[1:])
+    return "|".join(f"{first}(?:{_any_of(ends)})" for first, ends in rest.items())
+
+
+_SURNAME = r"(?:(?:van|von|de|del|der|den|di|da|la|le|du|zu) ){0,3}(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+)?(?!\p{L})"
+_GIVEN = rf"(?:{_any_of([name for names in GIVEN_NAMES.values() for name in names])})(?:-\p{{Lu}}\p{{Ll}}+)?(?: \p{{Lu}}\.)?"
+#: Telephone numbers: with a country code; in North American, French, British, German and Spanish form; and any after a word for telephone.
+_PHONES = [
+    r"\+1[ .\-]?\(?[0-9]{3}\)?[ .\-]?[0-9]{3}[ .\-]?[0-9]{4}(?![0-9])",
+    r"\+[0-9]{1,3}(?:\.[0-9]{1,4}){3,6}(?![0-9])",
+    r"\+[0-9]{1,3}(?=(?:[ ()/\-]{0,4}[0-9]){6})[ \-]?(?:\(0\) ?)?\(?[0-9]{1,4}\)?(?:[ /\-]?[0-9]{2,4}){2,4}(?![0-9]|\.[0-9])",
+    r"\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
+    r"(?<![0-9.,\-])[0-9]{3}(?:-[0-9]{3}-|\.[0-9]{3}\.)[0-9]{4}(?![0-9]|[.\-][0-9])",
+    r"(?<![0-9.,+\-])0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4}|[0-9]{8})(?![0-9]|[.\-][0-9])",
+    r"(?<![0-9.,+\-])(?:\(0[1-9][0-9]{1,3}\) ?|0[1-9][0-9]{1,3}(?: ?[/\-] ?| ))(?=(?:[ \-]?[0-9]){5})[0-9]{2,4}(?:[ \-]?[0-9]{2,4}){1,3}(?![0-9]|[.\-][0-9])",
+    r"(?<![0-9.,+\-])(?:[6-9][0-9]{2}(?: [0-9]{2}){3}|[89][0-9] [0-9]{3}(?: [0-9]{2}){2})(?![0-9]|[., \-][0-9])",
+    r"(?=[0-9(])(?<=(?:[Tt]el|[Pp]hone|[Ff]ax|[Mm]obile?|[Hh]andy|[Mm]óvil|[Tt]eléfono|[Tt]elefon|[Tt]éléphone|[Тт]ел|[Тт]елефон)[.:]{0,2} {0,2})\(?[0-9](?:[ ./()\-]{0,2}[0-9]){6,14}(?![0-9])",
+]
 #: Patterns by kind, the longer and more certain kinds first.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9][A-Za-z0-9._%+\-]*+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}",
     "key": r"(?<![0-9A-Za-z])(?:[0-9a-f]{40}|[0-9A-F]{40})(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ \-]?[0-9]{4}){3}(?![0-9])",
-    "phone": r"\+[0-9]{1,3}[ \-]?\(?[0-9]{2,4}\)?(?:[ \-]?[0-9]{2,4}){2,4}(?![0-9])|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
-    "person": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_ALL_NAMES}) \p{{Lu}}\p{{Ll}}+(?!\p{{L}})",
+    "phone": "|".join(_PHONES),
+    "person": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_GIVEN} {_SURNAME}|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? )(?:\p{{Lu}}\p{{Ll}}+ )?{_SURNAME})",
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 _NUMBERS = "|".join(f"(?:{PATTERNS[kind]})" for kind in ("key", "address", "card", "phone"))
@@ -49,9 +67,10 @@ def has_entity(text: Column) -> Column:
 
 
 def _kind(entity: Column) -> Column:
-    kind = F.lit("person")
-    for name, pattern in reversed(list(PATTERNS.items())[:-1]):
-        kind = F.when(entity.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
+    """The kind of an entity without the text around it, which some telephone numbers and names are told by."""
+    kind = F.when(entity.rlike(r"^[+(0-9]"), "phone").otherwise("person")
+    for name in ("card", "address", "key", "email"):
+        kind = F.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     return kind
 
 
@@ -83,11 +102,16 @@ def _surrogate(key: str) -> Column:
     more = F.translate(F.substring(F.sha2(seed, 256), F.lit(1), longer), "0123456789", "ghijklmnop")
     email = F.concat(F.substring(email, F.lit(1), at - 1), more, F.substring(email, at, F.length(email)))
     address = F.concat_ws(".", *[(F.pmod(draw(i), F.lit(254)) + 1).cast("string") for i in range(4)])
-    person = F.lit(None).cast("string")
-    for (_, script), names in GIVEN_NAMES.items():
-        parts = SURNAME_PARTS[script]
+    # Who is named by a title and surname alone stays so; a given name that is in no list gets one of any gender.
+    first, person = F.regexp_extract("identity", r"^\p{L}+", 0), None
+    for script, parts in SURNAME_PARTS.items():
         surname = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), longer + 2), lambda i: _pick(parts, drawn(None, i))), ""))
-        person = F.when(F.split("identity", " ")[0].isin(names), F.concat_ws(" ", _pick(names, draw("given")), surname)).otherwise(person)
+        lists = [names for (_, own), names in GIVEN_NAMES.items() if own == script]
+        given = _pick(sum(lists, []), draw("given"))
+        for names in lists:
+            given = F.when(first.isin(names), _pick(names, draw("given"))).otherwise(given)
+        full = F.when(F.col("identity").rlike(r"^\p{Lu}.* \p{Lu}"), F.concat_ws(" ", given, surname)).otherwise(surname)
+        person = full if person is None else F.when(first.rlike(r"\p{IsCyrillic}"), full).otherwise(person)
     kind = F.col("kind")
     return (F.when(kind == "email", email).when(kind == "key", hexes).when(kind == "address", address)
             .when(kind.isin("card", "phone"), digits).otherwise(person))
