@@ -84,6 +84,17 @@ def test_licences_in_other_spellings(spark):
     assert got == {1: ("ISC", ["ISC"]), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_whole_licences_are_found(spark):
+    whole = {path.stem: path.read_text(encoding="utf-8") for path in licences.TEXTS.glob("*.txt")}
+    assert len(whole) == 16
+    mit = next(text for name, text in licences.KNOWN if name == "MIT" and "\n" in text)
+    rows = [*whole.items(), ("MIT", "MIT License\n\nCopyright (c) 2020 A. Author\n\n" + mit), ("GPL-3.0", whole["GPL-3.0"].replace("https:", "http:")),
+            ("GPL-2.0", whole["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+            ("Apache-2.0", whole["Apache-2.0"].split("   APPENDIX:")[0]), ("BSD-2-Clause", "BSD 2-Clause License\n\n" + whole["BSD-2-Clause"].replace("1. ", "* ").replace("2. ", "* "))]
+    got = {r.doc_id: r.whole_text for r in licences.scan_licences(documents(spark, [(i, text) for i, (_, text) in enumerate(rows)])).collect()}
+    assert [got[i] for i in range(len(rows))] == [name.split("+")[0] for name, _ in rows]
+
+
 def test_page_texts_hold_the_article_alone(spark):
     table = spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet")
     got = {r.page_id: r.text for r in pages.extract_texts(table).collect()}

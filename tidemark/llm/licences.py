@@ -7,6 +7,9 @@ looked up by its digest among known licences and notices.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +47,39 @@ SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
 ]
 
 
+#: Whole licence texts, named by identifier; what follows "+" tells texts of one licence apart.
+TEXTS = Path(__file__).with_name("licence_texts")
+#: Titles that often stand above texts that have none of their own.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", "BSD 2-Clause \"Simplified\" License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", "BSD 3-Clause \"New\" or \"Revised\" License", "New BSD License"],
+}
+_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301\s+USA")
+#: Addresses of the Free Software Foundation in copies of its licences from different years.
+ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+             "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
+
+
+def _versions(licence: str, text: str) -> set[str]:
+    """The forms in which a whole licence text is passed on: with other addresses, a title, list marks, or without its appendix."""
+    forms = {text} | {_ADDRESS.sub(address, text) for address in ADDRESSES}
+    forms |= {re.sub("https?://", scheme, form) for form in forms for scheme in ("http://", "https://")}
+    for form in list(forms):
+        before, end, _ = form.partition("END OF TERMS AND CONDITIONS")
+        forms |= {before, before + end}
+    forms |= {re.sub(r"(?m)^[0-9]\. (?=Redistributions|Neither)", "* ", form) for form in forms}
+    return forms | {f"{title}\n\n{form}" for title in TITLES.get(licence, []) for form in forms}
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Common notices and whole licence texts, as (licence, text)."""
+    whole = [(licence, text) for licence, text in KNOWN if "\n" in text]
+    whole += [(path.stem.split("+")[0], path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    return KNOWN + [(licence, form) for licence, text in whole for form in sorted(_versions(licence, text))]
+
+
 def _plain_lines(text: Column) -> Column:
     """Lines in lower case with one space for every run of punctuation and white space; copyright lines and empty ones are left out."""
     def plain(line: Column) -> Column:
@@ -68,13 +104,13 @@ def canonical(text: Column) -> Column:
 def scan_licences(documents: DataFrame, known: DataFrame | None = None, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find known licences in documents.
 
-    ``known`` has ``licence`` and ``text``; the default holds common notices.
+    ``known`` has ``licence`` and ``text``; the default holds common notices and whole licences.
     Returns one row per document: the id column, ``whole_text`` (the licence that
     the document is, or null) and ``licences`` (all whose text is the document or
     one of its lines, sorted). Null and empty texts have none. Other columns are
     ignored.
     """
-    known = known if known is not None else documents.sparkSession.createDataFrame(KNOWN, "licence string, text string")
+    known = known if known is not None else documents.sparkSession.createDataFrame(known_texts(), "licence string, text string")
     digests = known.where(canonical(F.col("text")) != "").select(F.sha2(canonical(F.col("text")).cast("binary"), 256).alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
     unit = lambda whole, plain: F.struct(F.lit(whole).alias("whole"), plain.alias("plain"))
     texts = documents.select(F.col(id_column).alias("id"), _plain_lines(F.col(text_column)).alias("lines"))
