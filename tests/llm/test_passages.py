@@ -8,7 +8,7 @@ from tests.conftest import data_dir
 from tests.llm.small import documents
 from tidemark.llm.components import connected_components
 from tidemark.llm.decontamination import find_contamination
-from tidemark.llm.near_duplicates import near_duplicate_groups
+from tidemark.llm.near_duplicates import near_duplicate_groups, slice_groups
 
 BASE = [f"w{i}" for i in range(60)]
 
@@ -65,6 +65,14 @@ def test_components_of_more_nodes_than_a_part_holds(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_documents_that_share_a_slice_need_no_common_task(spark):
+    rows = [(i, [7, 8] if i % 3 else [7, 100 + i]) for i in range(30)]
+    met = slice_groups(spark.createDataFrame(rows, "id long, slices array<long>"))
+    got = sorted((r.id, r.members, r.least) for r in met.collect())
+    assert got == sorted([(i, 30, 0) for i in range(30)] + [(i, 20, 1) for i in range(30) if i % 3])
+    assert "Window" not in met._jdf.queryExecution().toString()
+
+
 def test_near_duplicates_of_odd_and_chained_texts(spark):
     rows = [(7, edited()), (3, edited(5)), (9, edited(5, 30)), (4, edited(5, 30, 50)), (20, edited(*range(0, 60, 7))),
             (1, None), (2, ""), (5, " \t\n"), (11, "one"), (10, "ONE"), (12, "one two"), (13, edited().upper()), (14, "a b c " * 5000), (15, "a b c")]

@@ -26,7 +26,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -261,6 +261,20 @@ def _links(regions: DataFrame, documents: DataFrame, n: int, share: int) -> Data
     return measured.where(linked & (F.col("id") != F.col("pivot"))).select(F.col("id").alias("a"), F.col("pivot").alias("b")).unionByName(joined)
 
 
+def slice_groups(described: DataFrame) -> DataFrame:
+    """Groups of documents (``id``, ``slices``) that share a slice, as ``id``, ``group``, ``members`` and ``least`` (the smallest id).
+
+    Documents that agree on many slices meet in many groups; groups of the same
+    documents are one. What documents share a slice is summed up before it is
+    shuffled, and the sums are stored, so that the join can split a slice that
+    very many documents share.
+    """
+    sliced = described.select("id", F.explode("slices").alias("slice"))
+    shared = stored(sliced.groupBy("slice").agg(F.min("id").alias("least"), F.count("*").alias("members"), F.expr("bit_xor(xxhash64(id))").alias("all"))
+                    .where("members > 1"), "shared-slices")
+    return (sliced.join(shared, "slice").groupBy("id", F.xxhash64("least", "members", "all").alias("group"), "members").agg(F.min("least").alias("least")))
+
+
 def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", n: int = 3, share: int = 90) -> DataFrame:
     """Group documents whose word n-gram sets share at least ``share`` percent of their union.
 
@@ -277,11 +291,7 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     copies = stored(described.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "copies")
 
     first_of = described.where("digest is not null").select("id", "digest").join(copies, "digest").select("id", "first")
-    # Documents that agree on many slices meet in many groups; groups of the same documents are one.
-    group = Window.partitionBy("slice")
-    met = (described.select("id", F.explode("slices").alias("slice"))
-           .select("id", F.min("id").over(group).alias("least"), F.count("*").over(group).alias("members"), F.expr("bit_xor(xxhash64(id))").over(group).alias("all"))
-           .where("members > 1").groupBy("id", F.xxhash64("least", "members", "all").alias("group"), "members").agg(F.min("least").alias("least")))
+    met = slice_groups(described)
     met = stored(met.join(described.select("id", "n_shingles", "sketch"), "id"), "groups")
     fitting = (met.where(F.col("members") <= GROUP_DOCUMENTS).repartition("group").sortWithinPartitions("group")
                .select("group", "id", "n_shingles", "sketch").mapInArrow(_fitting(share), "a long, b long"))
