@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontamination, licences, near_duplicates, pages, personal_data, quality, toxicity, vector_search
+from tidemark.llm import (
+    bpe, decontamination, filter_audit, learned_partitions, lexical_search, licences, near_duplicates, pages, personal_data, quality, toxicity, vector_search,
+)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +84,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_texts(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source at every step of all their 120 orders."""
+    return filter_audit.audit_text_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def approximate_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine found for every fiftieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return learned_partitions.nearest_neighbours(vectors, F.col("id") % 50 == 0, k=5).select(
+        F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
