@@ -56,15 +56,34 @@ def test_totals_and_overlap_checks(spark):
 def test_run_checks_statuses_and_thresholds(spark):
     df = spark.createDataFrame([(1,), (None,), (None,)], "k long")
     checks = [
-        Check("t", "not_null", "k", "warn", row_violation=F.col("k").isNull()),
-        Check("t", "not_null_strict", "k", "error", row_violation=F.col("k").isNull()),
-        Check("t", "positive", "k", row_violation=F.col("k") <= 0),
+        Check("t", "not_null", "k", "warn", row_violation="k is null"),
+        Check("t", "not_null_strict", "k", "error", row_violation="k is null"),
+        Check("t", "positive", "k", row_violation="k <= 0"),
         Check("t", "nulls", "k", "warn", violations=lambda t: core.check_not_null(t["t"], "k"), error_above=1),
     ]
     got = {r["check_name"]: (r["failures"], r["status"]) for r in run_checks({"t": df}, checks).collect()}
     assert got == {"not_null": (2, "warn"), "not_null_strict": (2, "error"), "positive": (0, "pass"), "nulls": (2, "error")}
 
 
+def test_one_pass_counts_equal_the_failing_rows_of_each_check(spark):
+    # Made-up rows: repeated keys, nulls, orphans and values outside their set.
+    child = spark.createDataFrame([(1, "a", -1), (1, "a", -1), (1, "b", -2), (None, "a", 0), (None, "a", 5), (7, " c", None)], "k long, v string, n long")
+    tables = {"child": child, "parent": spark.createDataFrame([(1,), (1,), (2,), (None,)], "id long")}
+    got = {r["check_name"]: r["failures"] for r in run_checks(tables, [
+        Check("child", "unique", "k", unique=("k",)),
+        Check("child", "combination", "k,v", unique=("k", "v")),
+        Check("child", "relationship", "k", parent=("parent", "id")),
+        Check("child", "negative", "n", row_violation="n < 0", per_value=True),
+        Check("child", "accepted", "v", row_violation="v not in ('a')", per_value=True),
+        Check("parent", "no_failures", "id", row_violation="id > 2"),
+    ]).collect()}
+    assert got == {
+        "unique": core.check_unique(child, "k").count(), "combination": core.check_unique_combination(child, ["k", "v"]).count(),
+        "relationship": core.check_relationships(child, "k", tables["parent"], "id").count(),
+        "negative": core.check_not_negative(child, "n").count(), "accepted": core.check_accepted_values(child, "v", ["a"]).count(), "no_failures": 0,
+    } == {"unique": 1, "combination": 2, "relationship": 1, "negative": 2, "accepted": 2, "no_failures": 0}
+
+
 def test_publish_keeps_previous_copy_when_a_gate_fails(spark, tmp_path):
     publisher = Publisher(spark, str(tmp_path / "published"))
     first = spark.createDataFrame([(1,)], "v long")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import make_feeds, ts
 from tidemark.context import schedule
-from tidemark.plans.schedule import BRONZE_ONLY, FACT_ONLY, ScheduledPipeline, next_fact, replay_stops
+from tidemark.plans.schedule import BRONZE_ONLY, CUSTOMERS_ONLY, FACT_ONLY, ScheduledPipeline, replay_stops, visible_full_build
 from tidemark.sources.feeds import Feeds
 
 # Made-up feed: late rows, a replay, a correction and one far-future order.
@@ -104,8 +104,82 @@ def test_separate_loads_continue_one_history_and_carry_new_columns(spark, feeds,
     assert tills[(1, "b1")] is None and tills[(5, "b2")] == "t1"
 
 
-def test_fact_merge_adds_new_columns(spark, feeds, tmp_path):
+def test_new_feed_column_reaches_the_fact_of_later_runs(spark, feeds, tmp_path):
     runs = schedule(feeds.runs)
-    fact = ScheduledPipeline(spark, feeds, str(tmp_path), FACT_ONLY).replay(runs[:1]).table("fct_order_items")
-    merged = next_fact(fact, fact.drop("order_month").withColumn("till", F.lit("t1")), runs[1])
-    assert {r["order_id"]: r["till"] for r in merged.collect()} == {1: None, 2: "t1"}
+    ScheduledPipeline(spark, feeds, str(tmp_path), FACT_ONLY).run_next(runs)
+    grown = Feeds(customers=feeds.customers, products=feeds.products, orders=feeds.orders.withColumn("till", F.lit("t1")), runs=feeds.runs)
+    later = ScheduledPipeline(spark, grown, str(tmp_path), FACT_ONLY)
+    later.run_next(runs)
+    assert {r["order_id"]: r["till"] for r in later.table("fct_order_items").collect()} == {1: None, 2: None, 5: "t1"}
+
+
+def test_a_run_writes_only_the_parts_it_touches(spark, tmp_path):
+    orders = [order(str(i), f"2023-0{i}-10 00:00:00", f"2023-0{i}-10 01:00:00") for i in range(1, 6)]
+    runs = [(i, f"b{i}", ts(f"2023-0{i + 1}-01 00:00:00"), "incremental", 1, "succeeded") for i in range(1, 6)]
+    feeds = make_feeds(spark, CUSTOMERS, PRODUCTS, orders, runs)
+    p = ScheduledPipeline(spark, feeds, str(tmp_path), FACT_ONLY)
+    p.replay(schedule(feeds.runs)[:4])
+    fact, bronze = p.store.parts("fct_order_items"), p.store.parts("bronze_orders")
+    files = {f for f in tmp_path.rglob("*.parquet")}
+    p.run(schedule(feeds.runs)[4])
+    now = p.store.parts("fct_order_items")
+    touched = {"order_month=2023-04-01", "order_month=2023-05-01"}  # the lookback reaches the newest order before
+    assert {m for m in now if now[m] != fact.get(m)} == touched and len(now) == 5
+    assert bronze.items() < p.store.parts("bronze_orders").items()
+    written = {f.relative_to(tmp_path).parts[0] for f in tmp_path.rglob("*.parquet") if f not in files and f.parent.name not in touched}
+    assert written == {"bronze_orders", "products_snapshot", "_incoming"}
+    assert sorted(r["order_id"] for r in p.table("fct_order_items").collect()) == [1, 2, 3, 4, 5]
+
+
+def test_every_load_logs_checks_sizes_and_rejects_and_a_stopped_one_repeats(spark, feeds, tmp_path):
+    runs = schedule(feeds.runs)[:2]
+    with pytest.raises(RuntimeError):
+        ScheduledPipeline(spark, feeds, str(tmp_path)).run(runs[0], stop_after="tables")
+    for _ in range(3):  # each load is a new pipeline that knows only the folder
+        last = ScheduledPipeline(spark, feeds, str(tmp_path))
+        last.run_next(runs)
+    checks = last.table("check_results").collect()
+    assert Counter(r["run_id"] for r in checks) == {1: 141, 3: 141}
+    assert len({(r["run_id"], r["table_name"], r["check_name"], r["column_name"]) for r in checks}) == 282
+    assert sum(r["table_name"] is None for r in checks) == 12
+    sizes = {(r["run_id"], r["table_name"]): r["row_count"] for r in last.table("run_log").collect()}
+    assert len(sizes) == 30 and sizes[1, "fct_order_items"] == 2 and sizes[3, "fct_order_items"] == last.table("fct_order_items").count()
+    assert [tuple(r) for r in last.table("quarantine_trend").select("run_id", "entity", "dq_failure_reason", "rejected_rows").collect()] == [(3, "order", "future_dated_order", 1)]
+    assert "fct_daily_sales" in last.store.create_views() and spark.table("fct_daily_sales").count() == last.table("fct_daily_sales").count()
+
+
+def test_restating_a_period_equals_the_rebuilt_fact_there_and_leaves_the_rest(spark, feeds, tmp_path):
+    runs = schedule(feeds.runs)
+    p = ScheduledPipeline(spark, feeds, str(tmp_path), FACT_ONLY).replay(runs[:2])
+    rebuilt = visible_full_build(spark, feeds, runs[1], p.table("products_snapshot")).fct_order_items
+    january, february = ts("2023-01-01 00:00:00").date(), ts("2023-01-31 00:00:00").date()
+    before = p.store.parts("fct_order_items")
+    assert sorted(r["order_id"] for r in p.table("fct_order_items").collect()) == [1, 2, 5]  # order 3 came too late for the lookback
+    for _ in range(2):
+        p.restate(rebuilt, january, february)
+        assert rows(p.table("fct_order_items").drop("order_month")) == rows(rebuilt)
+    after = p.store.parts("fct_order_items")
+    assert {m for m in after if after[m] != before[m]} == {"order_month=2023-01-01"}
+    assert p.table("fct_daily_sales").agg(F.sum("line_count")).first()[0] == 4
+    stale = rebuilt.where("order_id <> 1")
+    p.restate(stale, january, february)
+    assert 1 not in {r["order_id"] for r in p.table("fct_order_items").collect()}
+
+
+def test_persisted_customer_history_equals_single_pass_history(spark, feeds, tmp_path):
+    from tidemark.plans.history import customer_history
+
+    # Made-up customers: a padded copy, a move, a bad date that closes the version, and a return.
+    person = ("8", "Bo", "Ek", "b@c.de", "US", "2023-01-02")
+    customers = [
+        (*person, "2023-01-02 00:00:00", "c", ts("2023-01-02 00:00:00")),
+        ("8", " bo ", "EK", "b@c.de", "usa", "2023-01-02", "2023-02-03 00:00:00", "c", ts("2023-02-03 00:00:00")),
+        ("8", "Bo", "Ek", "b@c.de", "US", "bad", "2023-03-03 00:00:00", "c", ts("2023-03-03 00:00:00")),
+        ("8", "Bo", "Ek", None, "DE", "2023-01-02", "2023-04-03 00:00:00", "c", ts("2023-04-03 00:00:00")),
+    ]
+    own = make_feeds(spark, [*CUSTOMERS, *customers], PRODUCTS, ORDERS, RUNS)
+    runs = schedule(own.runs)
+    persisted = ScheduledPipeline(spark, own, str(tmp_path), CUSTOMERS_ONLY).replay(runs).table("customer_history")
+    assert rows(persisted) == rows(customer_history(own.customers, runs))
+    found = [(r["country_code"], str(r["valid_from"])[:7], str(r["valid_to"])[:7]) for r in persisted.where("customer_id = 8").orderBy("valid_from").collect()]
+    assert found == [("US", "2023-02", "2023-04"), ("DE", "2023-05", "None")]

@@ -9,12 +9,15 @@ history that snapshots at every scheduled run would build.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.context import last_run, schedule
 from tidemark.functions import clean_email, clean_name, conform_country as conform_country_expr, is_valid_email
 from tidemark.plans.bronze import BRONZE_ORDER_COLUMNS, bronze_orders as bronze_orders_table
+from tidemark.plans.gold import FACT_COLUMNS
 from tidemark.plans.pipeline import RetailRun
 from tidemark.session import configure
 from tidemark.sources.feeds import read_feeds
@@ -112,24 +115,9 @@ def silver_quarantine(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Rejects per entity and reason, with the reason's share of the entity's
     deduplicated rows (for lines: all flattened lines of accepted orders)."""
-    run = retail_run(spark, feeds_dir)
-    entity_rows = (
-        run.int_customers.agg(F.count(F.lit(1)).alias("n")).select(F.lit("customer").alias("entity"), "n")
-        .unionByName(run.int_products.agg(F.count(F.lit(1)).alias("n")).select(F.lit("product").alias("entity"), "n"))
-        .unionByName(run.int_orders.agg(F.count(F.lit(1)).alias("n")).select(F.lit("order").alias("entity"), "n"))
-        .unionByName(run.int_order_items.agg(F.count(F.lit(1)).alias("n")).select(F.lit("order_item").alias("entity"), "n"))
-    )
-    rejects = run.silver_quarantine.groupBy("entity", "dq_failure_reason").agg(
-        F.count(F.lit(1)).alias("rejected_rows")
-    )
-    joined = rejects.join(entity_rows, "entity", "inner")
-    pct = F.round(
-        F.try_divide(F.col("rejected_rows").cast("decimal(20,0)") * F.lit(100), F.col("n").cast("decimal(20,0)")), 2
-    ).cast("decimal(5,2)")
-    return joined.select(
-        "entity", "dq_failure_reason", "rejected_rows",
-        F.col("n").cast("bigint").alias("entity_rows"), pct.alias("pct_of_entity"),
-    )
+    from tidemark.plans.health import quarantine_summary as summary
+
+    return summary(retail_run(spark, feeds_dir))
 
 
 # ---- history and gold --------------------------------------------------------
@@ -161,7 +149,7 @@ def dim_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def fct_order_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Accepted order lines priced at order time through the product history, with dimension keys."""
-    return stored_table(spark, feeds_dir, "fct_order_items")
+    return stored_table(spark, feeds_dir, "fct_order_items").select(*FACT_COLUMNS)
 
 
 def fct_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -484,6 +472,27 @@ def revenue_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _analytics().revenue_anomalies(retail_run(spark, feeds_dir).fct_daily_sales)
 
 
+def revenue_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly revenue per country, by the customer's country at order time and by today's."""
+    from tidemark.plans.history import customer_history as history
+
+    run = retail_run(spark, feeds_dir)
+    return _analytics().revenue_by_country(run.fct_order_items, history(run.feeds.customers, run.schedule), run.dim_customers)
+
+
+def products_bought_together(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift."""
+    return _analytics().products_bought_together(stored_table(spark, feeds_dir, "fct_order_items"))
+
+
+def payload_shape_drift(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every field and value type that order payloads hold, per month of arrival."""
+    from tidemark.plans.payloads import payload_shapes
+
+    configure(spark)
+    return payload_shapes(read_feeds(spark, feeds_dir).orders, F.col("payload"), F.trunc("_ingested_at", "month"))
+
+
 # ---- scheduled (incremental) runs -------------------------------------------------
 
 def _replay(spark: SparkSession, feeds_dir: str, scope, name: str, include_aborted: bool = False,
@@ -536,21 +545,89 @@ def scheduled_runs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return count_tables({name: pipeline.table(name) for name in BUILD_TABLES})
 
 
-def run_next_load(spark: SparkSession, feeds_dir: str, root: str) -> DataFrame:
+def check_results_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The result of every declared check after each scheduled run."""
+    from tidemark.plans.schedule import FULL
+
+    pipeline, _ = _replay(spark, feeds_dir, FULL, "check_results_history")
+    return pipeline.table("check_results").drop("severity")
+
+
+def quarantine_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rejected rows per entity and reason as they stood after each scheduled run."""
+    from tidemark.plans.schedule import FULL_WITHOUT_CHECKS
+
+    pipeline, _ = _replay(spark, feeds_dir, FULL_WITHOUT_CHECKS, "quarantine_trend")
+    return pipeline.table("quarantine_trend")
+
+
+def run_next_load(spark: SparkSession, feeds_dir: str, root: str) -> int | None:
     """Execute the next scheduled run that is due, continuing the tables kept under ``root``.
 
-    Call it once per load with the same ``root``. Returns the size of each table;
-    when no run is due, the tables stay as they are.
+    Call it once per load with the same ``root``, from any session. Returns the
+    number of the run, or None when no run is due and the tables stay as they
+    are. ``stored_tables`` then makes the tables readable by name.
     """
-    from tidemark.operators.gates import count_tables
-    from tidemark.plans.pipeline import BUILD_TABLES
     from tidemark.plans.schedule import ScheduledPipeline
 
     configure(spark)
     feeds = read_feeds(spark, feeds_dir)
-    pipeline = ScheduledPipeline(spark, feeds, root)
-    pipeline.run_next(schedule(feeds.runs))
-    return count_tables({name: pipeline.table(name) for name in BUILD_TABLES})
+    done = ScheduledPipeline(spark, feeds, root).run_next(schedule(feeds.runs))
+    return done.run_id if done else None
+
+
+def stored_tables(spark: SparkSession, root: str) -> dict[str, dict[str, DataFrame]]:
+    """The tables kept under ``root`` by layer and name; each is also a temporary view of its name."""
+    from tidemark.plans.pipeline import BUILD_TABLES, layer_of
+    from tidemark.sources.tables import TableStore
+
+    configure(spark)
+    store = TableStore(spark, root)
+    store.recover()
+    views = store.create_views()
+    out: dict[str, dict[str, DataFrame]] = {"bronze": {}, "silver": {}, "gold": {}, "logs": {}}
+    for name in views:
+        if name in BUILD_TABLES or name == "customer_history":
+            out[layer_of(name)][name] = store.current(name)
+        elif name in ("check_results", "run_log", "quarantine_trend"):
+            out["logs"][name] = store.current(name)
+    return out
+
+
+def next_scheduled_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load run after run into a new folder until none is due; the size of every table after each run."""
+    from tidemark.session import new_workspace
+
+    root = new_workspace(spark, "next_scheduled_run")
+    while run_next_load(spark, feeds_dir, root) is not None:
+        pass
+    return stored_tables(spark, root)["logs"]["run_log"].select("run_id", "batch_id", "table_name", "row_count")
+
+
+def customer_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Type 2 history of accepted customers, advanced and persisted by every scheduled run."""
+    from tidemark.plans.schedule import CUSTOMERS_ONLY
+
+    pipeline, _ = _replay(spark, feeds_dir, CUSTOMERS_ONLY, "customer_history")
+    return pipeline.table("customer_history")
+
+
+def store_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly sales per store, from the store code carried into the incrementally kept fact."""
+    from tidemark.plans.schedule import FACT_ONLY
+
+    pipeline, _ = _replay(spark, feeds_dir, FACT_ONLY, "store_sales")
+    return _analytics().store_sales(pipeline.table("fct_order_items"))
+
+
+def restate_sales_period(spark: SparkSession, feeds_dir: str, first: dt.date = dt.date(2025, 1, 1), last: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
+    """The incrementally kept fact after correcting all orders of a period from a full rebuild."""
+    from tidemark.plans.schedule import FACT_ONLY, visible_full_build
+
+    pipeline, runs = _replay(spark, feeds_dir, FACT_ONLY, "restate_sales_period")
+    rebuilt = visible_full_build(spark, pipeline.feeds, runs[-1], pipeline.table("products_snapshot")).fct_order_items
+    pipeline.restate(rebuilt, first, last)
+    return pipeline.table("fct_order_items").select(*FACT_COLUMNS)
 
 
 def incremental_vs_full_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:

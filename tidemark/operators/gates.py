@@ -76,15 +76,13 @@ def collect_rejects(sources: Iterable[RejectSource], reason_col: str = REASON) -
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def count_tables(tables: dict[str, DataFrame], label_cols: dict[str, dict[str, str]] | None = None) -> DataFrame:
+def count_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """One ``(table_name, row_count)`` row per table, empty tables included.
 
-    A union of lazy global aggregates evaluated in one job, not a loop of counts.
+    The rows of all tables are counted in one aggregate, partly before its shuffle.
     """
-    parts = []
-    for name, df in tables.items():
-        extra = [F.lit(v).alias(k) for k, v in (label_cols or {}).get(name, {}).items()]
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            *extra, F.lit(name).alias("table_name"), "row_count"
-        ))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    session = next(iter(tables.values())).sparkSession
+    names = session.createDataFrame([(name,) for name in tables], "table_name string")
+    rows = reduce(DataFrame.unionAll, [df.select(F.lit(name).alias("table_name")) for name, df in tables.items()])
+    counts = rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
+    return names.join(counts, "table_name", "left").select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))

@@ -35,12 +35,13 @@ def stamp_audit(df: DataFrame, hash_columns: list[str], ctx: RunContext) -> Data
     })
 
 
-def type_customers(raw: DataFrame) -> DataFrame:
+def type_customers(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         whole_number("customer_id").alias("customer_id"),
         "first_name", "last_name", "email", "country",
         lenient_date("signup_date").alias("signup_date"),
         lenient_timestamp("updated_at").alias("source_updated_at"),
+        *keep,
     )
 
 

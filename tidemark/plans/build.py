@@ -43,7 +43,7 @@ def storing(root: str):
     def keep(name: str, df: DataFrame) -> DataFrame:
         path = f"{root.rstrip('/')}/{name}"
         if name == "fct_order_items":
-            return write_clustered(df, path, FACT_CLUSTER[0], tie_columns=FACT_CLUSTER[1])
+            return write_clustered(df, path, *FACT_CLUSTER)
         return write_table(df, path)
     return keep
 
@@ -61,8 +61,8 @@ def check_build(run: RetailRun, root: str, ctx: RunContext) -> DataFrame:
     """Run the suite on a stored build, store flagged failures and the results."""
     tables = suite_tables(run)
     checks = all_checks(ctx)
-    store_flagged_failures(tables, checks, f"{root.rstrip('/')}/_check_failures")
-    return write_table(run_checks(tables, checks), f"{root.rstrip('/')}/_check_results")
+    stored = store_flagged_failures(tables, checks, f"{root.rstrip('/')}/_check_failures")
+    return write_table(run_checks(tables, checks, stored), f"{root.rstrip('/')}/_check_results")
 
 
 def table_sizes(run: RetailRun) -> DataFrame:

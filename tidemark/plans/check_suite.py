@@ -6,12 +6,12 @@ silver and gold checks are errors unless noted.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import datetime as dt
 
 from tidemark.checks import core
 from tidemark.checks.suite import Check
 from tidemark.context import RunContext
-from tidemark.functions.text import COUNTRY_SPELLINGS, KNOWN_CHANNELS, OTHER_CHANNEL, UNKNOWN_COUNTRY
+from tidemark.functions.text import COUNTRY_SPELLINGS, EMAIL_PATTERN, KNOWN_CHANNELS, OTHER_CHANNEL, UNKNOWN_COUNTRY
 from tidemark.plans.gold import CALENDAR_END, CALENDAR_START
 
 COUNTRY_CODES = [*COUNTRY_SPELLINGS, UNKNOWN_COUNTRY]
@@ -27,51 +27,54 @@ REASONS = [
 EXPECTED_CALENDAR_DAYS = (CALENDAR_END - CALENDAR_START).days + 1
 
 
+def _listed(values) -> str:
+    return "(" + ", ".join(f"'{value}'" for value in values) + ")"
+
+
 def _not_null(table, column, severity="error"):
-    return Check(table, "not_null", column, severity, row_violation=F.col(column).isNull())
+    return Check(table, "not_null", column, severity, row_violation=f"{column} is null")
 
 
 def _unique(table, column, severity="error"):
-    return Check(table, "unique", column, severity, violations=lambda t: core.check_unique(t[table], column))
+    return Check(table, "unique", column, severity, unique=(column,))
 
 
 def _not_negative(table, column, strict=False, severity="error"):
     name = "positive" if strict else "not_negative"
-    return Check(table, name, column, severity,
-                 violations=lambda t: core.check_not_negative(t[table], column, allow_zero=not strict))
+    return Check(table, name, column, severity, row_violation=f"{column} {'<=' if strict else '<'} 0", per_value=True)
 
 
 def _trimmed(table, column):
-    return Check(table, "string_is_trimmed", column, violations=lambda t: core.check_trimmed(t[table], column))
+    return Check(table, "string_is_trimmed", column, row_violation=f"{column} <> trim({column})", per_value=True)
 
 
 def _accepted(table, column, values, severity="error"):
-    return Check(table, "accepted_values", column, severity,
-                 violations=lambda t: core.check_accepted_values(t[table], column, values))
+    return Check(table, "accepted_values", column, severity, row_violation=f"{column} not in {_listed(values)}", per_value=True)
 
 
 def _not_in_set(table, column, values, severity="warn"):
-    return Check(table, "not_in_set", column, severity, row_violation=F.col(column).isin(*values))
+    return Check(table, "not_in_set", column, severity, row_violation=f"{column} in {_listed(values)}")
 
 
 def _between(table, column, lo, hi):
-    c = F.col(column)
-    return Check(table, "values_between", column, row_violation=c.isNotNull() & ~c.between(lo, hi))
+    return Check(table, "values_between", column, row_violation=f"{column} not between {lo} and {hi}")
 
 
 def _relationship(table, column, parent, field):
-    return Check(table, "relationships", column,
-                 violations=lambda t: core.check_relationships(t[table], column, t[parent], field))
+    return Check(table, "relationships", column, parent=(parent, field))
 
 
 def _combination(table, columns):
-    return Check(table, "unique_combination", ",".join(columns),
-                 violations=lambda t: core.check_unique_combination(t[table], columns))
+    return Check(table, "unique_combination", ",".join(columns), unique=tuple(columns))
 
 
 def _future(table, column, ctx, days, severity="error"):
-    return Check(table, "not_in_future", column, severity,
-                 violations=lambda t: core.check_not_in_future(t[table], column, ctx.as_of, days))
+    latest = ctx.as_of + dt.timedelta(days=days)
+    return Check(table, "not_in_future", column, severity, row_violation=f"cast({column} as timestamp_ntz) > timestamp_ntz'{latest}'")
+
+
+def _valid_email(table, severity="error"):
+    return Check(table, "valid_email", "email", severity, row_violation=f"not trim(email) rlike r'{EMAIL_PATTERN}'")
 
 
 def bronze_checks(ctx: RunContext) -> list[Check]:
@@ -79,8 +82,7 @@ def bronze_checks(ctx: RunContext) -> list[Check]:
     return [
         _not_null("bronze_customers", "customer_id", "warn"),
         _not_null("bronze_customers", "signup_date", "warn"),
-        Check("bronze_customers", "valid_email", "email", "warn",
-              violations=lambda t: core.check_valid_email(t["bronze_customers"], "email")),
+        _valid_email("bronze_customers", "warn"),
         _not_null("bronze_products", "product_id", "warn"),
         _not_null("bronze_products", "unit_price", "warn"),
         _not_negative("bronze_products", "unit_price", severity="warn"),
@@ -99,7 +101,7 @@ def silver_checks(ctx: RunContext, order_count_bounds=(100, 100_000)) -> list[Ch
         *[_not_null(sc, c) for c in ["customer_id", "has_valid_email", "country_code", "signup_date"]],
         _unique(sc, "customer_id"),
         _trimmed(sc, "first_name"), _trimmed(sc, "last_name"),
-        Check(sc, "valid_email", "email", violations=lambda t: core.check_valid_email(t[sc], "email")),
+        _valid_email(sc),
         Check(sc, "not_null_proportion", "email",
               violations=lambda t: core.check_not_null_proportion(t[sc], "email", 0.75)),
         _accepted(sc, "country_code", COUNTRY_CODES),
@@ -119,7 +121,7 @@ def silver_checks(ctx: RunContext, order_count_bounds=(100, 100_000)) -> list[Ch
         _not_in_set(so, "order_channel", [OTHER_CHANNEL]),
         _not_negative(so, "payload_item_count"),
         Check(so, "expression_is_true", "promo_applied",
-              row_violation=~(~F.col("promo_applied") | F.col("promo_code").isNotNull())),
+              row_violation="promo_applied and promo_code is null"),
         Check(so, "row_count_between", None,
               violations=lambda t: core.check_row_count_between(t[so], *order_count_bounds)),
         *[_not_null(si, c) for c in ["order_id", "line_number", "product_id", "quantity"]],
@@ -137,7 +139,6 @@ def silver_checks(ctx: RunContext, order_count_bounds=(100, 100_000)) -> list[Ch
 def gold_checks(ctx: RunContext) -> list[Check]:
     ps, dc, dp, dd = "products_snapshot", "dim_customers", "dim_products", "dim_dates"
     fo, fd, dq = "fct_order_items", "fct_daily_sales", "dq_layer_reconciliation"
-    amount = F.round(F.col("quantity") * F.col("unit_price"), 2)
     return [
         *[_not_null(ps, c) for c in ["version_id", "product_id", "unit_price", "valid_from"]],
         _unique(ps, "version_id"),
@@ -146,7 +147,7 @@ def gold_checks(ctx: RunContext) -> list[Check]:
         _unique(dc, "customer_key"), _unique(dc, "customer_id"),
         _trimmed(dc, "full_name"),
         Check(dc, "length_between", "country_code",
-              row_violation=F.col("country_code").isNotNull() & (F.length("country_code") != 2)),
+              row_violation="length(country_code) <> 2"),
         _not_negative(dc, "days_since_signup"),
         *[_not_null(dp, c) for c in ["product_key", "product_id", "unit_price", "valid_from", "valid_to", "is_current"]],
         _unique(dp, "product_key"),
@@ -154,8 +155,8 @@ def gold_checks(ctx: RunContext) -> list[Check]:
         _not_negative(dp, "unit_price", strict=True),
         _not_null(dd, "date_key"), _not_null(dd, "is_weekend"), _unique(dd, "date_key"),
         Check(dd, "accepted_range", "calendar_year",
-              row_violation=~F.col("calendar_year").between(CALENDAR_START.year, CALENDAR_END.year)),
-        Check(dd, "accepted_range", "calendar_month", row_violation=~F.col("calendar_month").between(1, 12)),
+              row_violation=f"calendar_year not between {CALENDAR_START.year} and {CALENDAR_END.year}"),
+        Check(dd, "accepted_range", "calendar_month", row_violation="calendar_month not between 1 and 12"),
         Check(dd, "row_count_equals", None,
               violations=lambda t: core.check_row_count_equals(t[dd], EXPECTED_CALENDAR_DAYS)),
         *[_not_null(fo, c) for c in ["order_item_key", "customer_key", "product_key", "order_date", "quantity",
@@ -171,7 +172,7 @@ def gold_checks(ctx: RunContext) -> list[Check]:
         _not_negative(fo, "line_amount"),
         Check(fo, "sum_matches_upstream", "line_amount",
               violations=lambda t: core.check_sum_matches(t[fo], "line_amount", t[fd], "gross_revenue", 0.01)),
-        Check(fo, "expression_is_true", "line_amount", row_violation=F.col("line_amount") != amount),
+        Check(fo, "expression_is_true", "line_amount", row_violation="line_amount <> round(quantity * unit_price, 2)"),
         *[_not_null(fd, c) for c in ["order_date", "order_channel", "order_count", "units_sold", "gross_revenue",
                                      "promo_revenue", "avg_order_value"]],
         _not_negative(fd, "order_count", strict=True),
@@ -183,8 +184,8 @@ def gold_checks(ctx: RunContext) -> list[Check]:
         _accepted(dq, "layer", ["bronze", "silver", "gold"]),
         _not_negative(dq, "row_count"), _not_negative(dq, "rejected_row_count"),
         Check(dq, "accepted_range", "rejected_pct",
-              row_violation=F.col("rejected_pct").isNotNull() & ~F.col("rejected_pct").between(0, 100)),
-        Check(dq, "expression_is_true", "rejected_pct", "warn", row_violation=F.col("rejected_pct") > 10),
+              row_violation="rejected_pct not between 0 and 100"),
+        Check(dq, "expression_is_true", "rejected_pct", "warn", row_violation="rejected_pct > 10"),
     ]
 
 
@@ -193,19 +194,19 @@ def singular_checks(ctx: RunContext, orders_without_lines_error_above: int = 25,
     """Cross-table checks; three store their failing rows."""
     max_pct = ctx.quarantine_error_pct if max_rejected_pct is None else max_rejected_pct
     return [
-        Check("fct_order_items", "fct_line_count_matches_silver", None,
+        Check(None, "fct_line_count_matches_silver", None,
               violations=lambda t: core.check_counts_match(t["fct_order_items"], t["silver_order_items"])),
-        Check("silver_order_items", "flatten_preserved_every_line", None,
+        Check(None, "flatten_preserved_every_line", None,
               violations=lambda t: core.check_flatten_complete(t["silver_orders"], t["int_order_items_cleaned"]),
               store_as="check_flatten_complete"),
-        Check("dim_products", "no_overlapping_product_versions", None,
+        Check(None, "no_overlapping_product_versions", None,
               violations=lambda t: core.check_no_overlap(t["dim_products"], "product_id", "product_key")),
-        Check("fct_daily_sales", "daily_sales_reconciles_to_fact", None,
+        Check(None, "daily_sales_reconciles_to_fact", None,
               violations=lambda t: core.check_aggregate_reconciles(t["fct_daily_sales"], t["fct_order_items"])),
-        Check("silver_orders", "orders_have_at_least_one_line", None, "warn",
+        Check(None, "orders_have_at_least_one_line", None, "warn",
               violations=lambda t: core.check_has_children(t["silver_orders"], t["silver_order_items"]),
               error_above=orders_without_lines_error_above, store_as="check_orders_without_lines"),
-        Check("dq_layer_reconciliation", "quarantine_rate_within_tolerance", None,
+        Check(None, "quarantine_rate_within_tolerance", None,
               violations=lambda t: core.check_quarantine_rate(t["dq_layer_reconciliation"], max_pct),
               store_as="check_quarantine_rate"),
     ]

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.context import RunContext
 from tidemark.functions import surrogate_key
 from tidemark.operators.calendar import date_spine
+from tidemark.operators.gates import REASON
 from tidemark.operators.history import point_in_time_join, validity_windows
+from tidemark.plans.silver import AUDIT, ORDER_ATTRIBUTES, SILVER_ITEM_COLUMNS, carried_columns
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_key", "customer_id", "first_name", "last_name", "full_name", "email",
@@ -82,8 +84,10 @@ def fct_order_items(lines: DataFrame, customers: DataFrame, products: DataFrame)
     customer join and the point-in-time product join are equi-joins (with a
     range residual for the product version); the planner broadcasts a
     dimension when its measured size allows and otherwise shuffles with
-    skewed keys (a reseller account, best-selling products) split.
+    skewed keys (a reseller account, best-selling products) split. Columns that
+    the order feed gained later come last.
     """
+    carried = carried_columns(lines, SILVER_ITEM_COLUMNS, ORDER_ATTRIBUTES, AUDIT, [REASON])
     with_customer = lines.join(customers.select("customer_id", "customer_key"), "customer_id", "inner")
     versions = products.select(
         "product_id", "product_key", F.col("category").alias("product_category"), "unit_price",
@@ -96,6 +100,7 @@ def fct_order_items(lines: DataFrame, customers: DataFrame, products: DataFrame)
         "order_date", "order_ts", "order_channel", "order_device", "promo_applied", "promo_code",
         "product_category", "quantity", "unit_price",
         F.round(F.col("quantity") * F.col("unit_price"), 2).cast("decimal(18,2)").alias("line_amount"),
+        *carried,
     )
 
 

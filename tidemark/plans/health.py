@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.context import RunContext
-from tidemark.operators.gates import count_tables
+from tidemark.operators.gates import REASON, count_tables
 
 LAYER_TABLES = [
     ("bronze", "bronze_customers"), ("bronze", "bronze_products"), ("bronze", "bronze_orders"),
@@ -29,10 +31,9 @@ def rejected_pct(rejected, rows):
 
 
 def dq_layer_reconciliation(tables: dict[str, DataFrame], quarantine: DataFrame, ctx: RunContext) -> DataFrame:
-    counts = count_tables(
-        {name: tables[name] for _, name in LAYER_TABLES},
-        {name: {"layer": layer} for layer, name in LAYER_TABLES},
-    ).withColumnRenamed("table_name", "model_name")
+    layers = F.create_map(*[F.lit(x) for layer, name in LAYER_TABLES for x in (name, layer)])
+    counts = count_tables({name: tables[name] for _, name in LAYER_TABLES}).select(
+        layers[F.col("table_name")].alias("layer"), F.col("table_name").alias("model_name"), "row_count")
     entity_map = F.create_map(*[x for k, v in SILVER_ENTITY.items() for x in (F.lit(k), F.lit(v))])
     rejects = quarantine.groupBy("entity").agg(F.count(F.lit(1)).alias("rejected_row_count"))
     joined = counts.withColumn("entity", F.try_element_at(entity_map, F.col("model_name"))).join(
@@ -45,3 +46,15 @@ def dq_layer_reconciliation(tables: dict[str, DataFrame], quarantine: DataFrame,
     ).withColumn("rejected_pct", rejected_pct("rejected_row_count", "row_count")).withColumn(
         "measured_at", ctx.as_of_lit()
     )
+
+
+def quarantine_summary(run) -> DataFrame:
+    """Rejects per entity and reason, with the reason's share of the entity's
+    deduplicated rows (for lines: all flattened lines of accepted orders)."""
+    labelled = {"customer": run.int_customers, "product": run.int_products, "order": run.int_orders, "order_item": run.int_order_items}
+    rows = reduce(DataFrame.unionAll, [df.select(F.lit(entity).alias("entity"), REASON) for entity, df in labelled.items()])
+    reasons = rows.groupBy("entity", REASON).agg(F.count("*").alias("rejected_rows"))
+    entity_rows = F.sum("rejected_rows").over(Window.partitionBy("entity"))
+    share = F.round(F.col("rejected_rows").cast("decimal(20,0)") * F.lit(100) / F.col("entity_rows").cast("decimal(20,0)"), 2)
+    return reasons.withColumn("entity_rows", entity_rows).where(F.col(REASON).isNotNull()).select(
+        "entity", REASON, "rejected_rows", "entity_rows", share.cast("decimal(5,2)").alias("pct_of_entity"))

@@ -31,6 +31,12 @@ BUILD_TABLES = [
 ]
 
 
+def layer_of(table: str) -> str:
+    """The layer of a stored table: bronze, silver or gold."""
+    prefix = table.split("_")[0]
+    return prefix if prefix in ("bronze", "silver") else "gold"
+
+
 class RetailRun:
     """The layers of one run over the given feeds and context.
 
@@ -51,6 +57,10 @@ class RetailRun:
         self._keep = keep or (lambda name, df: df)
         self._stores = keep is not None
 
+    def supply(self, bronze_orders: DataFrame | None, history: DataFrame | None) -> None:
+        """Use these tables, kept between runs, for the layers not built yet."""
+        self._bronze_orders, self._history = bronze_orders, history
+
     # bronze
     @cached_property
     def bronze_customers(self) -> DataFrame:

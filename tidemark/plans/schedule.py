@@ -1,15 +1,17 @@
-"""Replaying the load schedule run by run, with state kept between runs.
+"""Scheduled loads, run by run, with all state kept between runs.
 
 Each run sees the feed rows landed by its start time and uses that time as
 "now". Bronze orders load incrementally from a high-water mark with a one-day
-lookback and merge on the record hash (first arrival kept); the product
-history advances by one snapshot; the fact is recomputed from a three-day
-lookback and merged on its key (never deleting). Full-refresh runs rebuild
-bronze orders and the fact from everything visible.
+lookback, and only versions not yet held are added (first arrival kept). The
+histories of products and customers advance by one snapshot. The fact is
+recomputed from a three-day lookback and merged on its key (never deleting),
+which writes only the months it touches. Full-refresh runs rebuild bronze orders
+and the fact from everything visible.
 
 State lives in a ``TableStore``: a run writes new folders and commits at the
 end, so a run stopped at any point leaves the last committed state intact and
-can simply run again. A run already committed is skipped.
+can simply run again. A run already committed is skipped. Logs grow by one part
+per run: the result of every check, the size of every table, and the rejects.
 """
 
 from __future__ import annotations
@@ -23,12 +25,15 @@ from pyspark.sql import functions as F
 
 from tidemark.checks.suite import run_checks, store_flagged_failures
 from tidemark.context import RunContext
-from tidemark.operators.incremental import high_water_mark, incremental_slice, upsert
+from tidemark.operators.gates import count_tables
+from tidemark.operators.incremental import high_water_mark, incremental_slice
 from tidemark.plans import bronze as bronze_layer
-from tidemark.plans.build import FACT_CLUSTER, materialize
+from tidemark.plans.build import FACT_CLUSTER
 from tidemark.plans.check_suite import all_checks, suite_tables
-from tidemark.plans.history import snapshot_step
-from tidemark.plans.pipeline import RetailRun
+from tidemark.plans.gold import fct_daily_sales
+from tidemark.plans.health import quarantine_summary
+from tidemark.plans.history import customer_step, snapshot_step
+from tidemark.plans.pipeline import BUILD_TABLES, RetailRun
 from tidemark.sources.feeds import Feeds
 from tidemark.sources.tables import TableStore
 
@@ -49,25 +54,25 @@ class Scope:
     checks: bool = True
     orders: bool = True
     history: bool = True
+    customers: bool = False
 
 
 BRONZE_ONLY = Scope(fact=False, everything=False, checks=False, history=False)
 HISTORY_ONLY = Scope(fact=False, everything=False, checks=False, orders=False)
+CUSTOMERS_ONLY = Scope(fact=False, everything=False, checks=False, orders=False, history=False, customers=True)
 FACT_ONLY = Scope(fact=True, everything=False, checks=False)
 FULL = Scope(fact=True, everything=True, checks=True)
+FULL_WITHOUT_CHECKS = Scope(fact=True, everything=True, checks=False)
 
 
-def next_bronze_orders(prev: DataFrame | None, visible_orders: DataFrame, ctx: RunContext,
-                       seen_until: dt.datetime | None = None) -> DataFrame:
-    """Bronze orders after one run: a rebuild on the first or a full-refresh run,
-    else the lookback slice merged on the record hash keeping existing rows.
+def new_bronze_orders(prev: DataFrame, visible_orders: DataFrame, ctx: RunContext, seen_until: dt.datetime | None = None) -> DataFrame:
+    """Order versions of the lookback slice that bronze does not hold yet.
 
     ``seen_until`` is the start of the last committed run. The lookback bound
     never moves back, so a row that run saw was either merged then or is still
-    older than the bound; only rows landed after it need reading.
+    older than the bound; only rows landed after it need reading. Equal versions
+    have equal order times, so only that slice of bronze is compared.
     """
-    if prev is None or ctx.mode == "full_refresh":
-        return bronze_layer.bronze_orders(visible_orders, ctx)
     mark = high_water_mark(prev, "order_ts", cap=ctx.as_of)
     if seen_until is not None:
         visible_orders = visible_orders.filter(F.col("_ingested_at") > F.lit(seen_until).cast("timestamp_ntz"))
@@ -75,7 +80,8 @@ def next_bronze_orders(prev: DataFrame | None, visible_orders: DataFrame, ctx: R
     typed = bronze_layer.type_orders(visible_orders, added)
     window = incremental_slice(typed, "order_ts", mark, BRONZE_LOOKBACK_DAYS, keep_nulls=True)
     fresh = bronze_layer.finish_bronze_orders(bronze_layer.first_copy_per_hash(window), ctx, added=added)
-    return upsert(prev, fresh, ["_record_hash"], keep="target")
+    held = incremental_slice(prev, "order_ts", mark, BRONZE_LOOKBACK_DAYS, keep_nulls=True)
+    return fresh.join(held.select("_record_hash"), "_record_hash", "left_anti").select(*fresh.columns)
 
 
 def fact_is_rebuilt(prev: DataFrame | None, ctx: RunContext) -> bool:
@@ -94,19 +100,6 @@ def orders_in_window(orders: DataFrame, mark: dt.datetime) -> DataFrame:
     return orders.join(touched, "order_id", "left_semi")
 
 
-def next_fact(prev: DataFrame | None, rebuilt: DataFrame, ctx: RunContext,
-              mark: dt.datetime | None = None) -> DataFrame:
-    """The fact after one run: rebuilt in full, or the lookback slice of the rebuilt fact
-    merged on the line key (matched rows replaced, nothing deleted)."""
-    if fact_is_rebuilt(prev, ctx):
-        return rebuilt
-    if mark is None:
-        mark = high_water_mark(prev, "order_ts")
-    window = incremental_slice(rebuilt, "order_ts", mark, FACT_LOOKBACK_DAYS, keep_nulls=False)
-    # The stored fact has its month folder as a column, which is derived anew on writing.
-    return upsert(prev.drop("order_month"), window, ["order_item_key"], keep="source")
-
-
 class ScheduledPipeline:
     """Runs scheduled loads against a table store, continuing from what is committed under ``root``."""
 
@@ -116,9 +109,6 @@ class ScheduledPipeline:
         self.scope = scope
         self.store = TableStore(spark, root)
         self.store.recover()
-        self.root = root.rstrip("/")
-        self.check_results: list[DataFrame] = []
-        self._done: dict[str, DataFrame] = {}
 
     def run(self, ctx: RunContext, stop_after: str | None = None) -> bool:
         """Execute one run; returns False when the run was already committed.
@@ -130,7 +120,7 @@ class ScheduledPipeline:
             return False
         try:
             self._execute(ctx, stop_after)
-        except RunInterrupted:
+        except BaseException:
             self.store.abandon()
             raise
         self.store.commit(ctx.run_id, ctx.attempt, ctx.as_of.isoformat(sep=" "))
@@ -147,76 +137,75 @@ class ScheduledPipeline:
         if stop_after == stage:
             raise RunInterrupted(stage)
 
-    def _execute(self, ctx: RunContext, stop_after: str | None) -> None:
-        visible = self.feeds.visible_at(ctx.as_of)
+    def _load_orders(self, visible: Feeds, ctx: RunContext) -> DataFrame:
+        prev = self.store.current("bronze_orders")
+        if prev is None or ctx.mode == "full_refresh":
+            return self.store.stage("bronze_orders", bronze_layer.bronze_orders(visible.orders, ctx), ctx.run_id)
         seen_until = dt.datetime.fromisoformat(self.store.last_as_of) if self.store.last_as_of else None
-        with_history = self.scope.history or self.scope.fact or self.scope.everything
-
-        def load_orders():
-            return self.store.stage(
-                "bronze_orders",
-                next_bronze_orders(self.store.current("bronze_orders"), visible.orders, ctx, seen_until),
-                ctx.run_id,
-            )
-
-        def advance_history():
-            current = RetailRun(self.spark, visible, ctx).silver_products
-            return self.store.stage(
-                "products_snapshot", snapshot_step(self.store.current("products_snapshot"), current, ctx), ctx.run_id
-            )
-
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            orders_job = pool.submit(load_orders) if self.scope.orders else None
-            history_job = pool.submit(advance_history) if with_history else None
-            orders = orders_job.result() if orders_job else None
-            history = history_job.result() if history_job else None
-        self._stop("bronze", stop_after)
-        if not (self.scope.fact or self.scope.everything):
-            return
-        self._stop("snapshot", stop_after)
-        prev_fact = self.store.current("fct_order_items")
-        mark = None if fact_is_rebuilt(prev_fact, ctx) else high_water_mark(prev_fact, "order_ts")
-        fact_orders = orders
-        if mark is not None and not self.scope.everything:
-            fact_orders = orders_in_window(orders, mark)
-        run = RetailRun(self.spark, visible, ctx, history=history, bronze_orders=fact_orders,
-                        keep=self._keeper(ctx) if self.scope.everything else None)
-        if self.scope.everything:
-            materialize(run, [["bronze_customers", "bronze_products", "dim_dates"], ["int_customers", "int_products"],
-                              ["silver_customers", "silver_products"], ["int_orders", "dim_customers", "dim_products"],
-                              ["silver_orders", "int_order_items"], ["silver_order_items", "silver_quarantine"]])
-        fact = self.store.stage(
-            "fct_order_items", next_fact(prev_fact, run.fct_order_items, ctx, mark),
-            ctx.run_id, cluster_date=FACT_CLUSTER[0], cluster_ties=FACT_CLUSTER[1],
-        )
-        self._stop("fact", stop_after)
-        if self.scope.everything:
-            run = RetailRun(self.spark, visible, ctx, history=history, bronze_orders=orders,
-                            keep=self._keeper(ctx, fact=fact.select(*run.fct_order_items.columns)))
-            materialize(run)
+        return self.store.append("bronze_orders", new_bronze_orders(prev, visible.orders, ctx, seen_until), ctx.run_id)
+
+    def _advance(self, name: str, step, accepted: DataFrame, ctx: RunContext) -> DataFrame:
+        return self.store.stage(name, step(self.store.current(name), accepted, ctx), ctx.run_id)
+
+    def _merge_fact(self, prev: DataFrame | None, mark: dt.datetime | None, rebuilt: DataFrame, ctx: RunContext) -> DataFrame:
+        """The fact after one run: rebuilt in full, or the lookback slice of the rebuilt fact
+        merged on the line key (matched rows replaced, nothing deleted)."""
+        if mark is None:
+            return self.store.stage_months("fct_order_items", rebuilt, ctx.run_id, *FACT_CLUSTER)
+        window = incremental_slice(rebuilt, "order_ts", mark, FACT_LOOKBACK_DAYS, keep_nulls=False)
+        return self.store.replace_rows("fct_order_items", window, ctx.run_id, ["order_item_key"], *FACT_CLUSTER)
+
+    def _execute(self, ctx: RunContext, stop_after: str | None) -> None:
+        visible, scope = self.feeds.visible_at(ctx.as_of), self.scope
+        run = RetailRun(self.spark, visible, ctx, keep=self._keeper(ctx) if scope.everything else None)
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            def together(*jobs):
+                return [job.result() for job in [pool.submit(job) for job in jobs]]
+
+            # Everything that does not need the orders is stored while they load.
+            bronze = [lambda name=name: run.table(name) for name in ("int_customers", "int_products", "dim_dates")] if scope.everything else []
+            orders, *_ = together(lambda: self._load_orders(visible, ctx) if scope.orders else None, *bronze)
+            self._stop("bronze", stop_after)
+            with_products = scope.history or scope.fact or scope.everything
+            history, _ = together(
+                lambda: self._advance("products_snapshot", snapshot_step, run.silver_products, ctx) if with_products else None,
+                lambda: self._advance("customer_history", customer_step, run.silver_customers, ctx) if scope.customers or scope.everything else None)
+            self._stop("snapshot", stop_after)
+            if not (scope.fact or scope.everything):
+                return
+
+            prev = self.store.current("fct_order_items")
+            mark = None if fact_is_rebuilt(prev, ctx) else high_water_mark(prev, "order_ts")
+            run.supply(orders if mark is None or scope.everything else orders_in_window(orders, mark), history)
+            if scope.everything:
+                together(lambda: run.int_orders, lambda: run.dim_customers, lambda: run.dim_products)
+                together(lambda: run.silver_orders, lambda: run.int_order_items)
+            fact, *_ = together(lambda: self._merge_fact(prev, mark, run.fct_order_items, ctx),
+                                *([lambda: run.silver_order_items, lambda: run.silver_quarantine] if scope.everything else []))
+            self._stop("fact", stop_after)
+            if not scope.everything:
+                return
+            run.fct_order_items = fact
+            run.fct_daily_sales, run.dq_layer_reconciliation
             self._stop("tables", stop_after)
-            if self.scope.checks:
-                tables = suite_tables(run)
-                checks = all_checks(ctx)
-                store_flagged_failures(tables, checks, f"{self.store.root}/_check_failures/run={ctx.run_id}-{ctx.attempt}")
-                results = run_checks(tables, checks).withColumn("run_id", F.lit(ctx.run_id))
-                self.check_results.append(self.store.stage("check_results", results, ctx.run_id))
-
-    def _keeper(self, ctx: RunContext, fact: DataFrame | None = None):
-        """Stage each layer once per run; later compositions of the same run reuse it."""
-        done = self._done if fact is not None else {}
-        self._done = done
-
-        def keep(name: str, df: DataFrame) -> DataFrame:
-            if name == "fct_order_items":
-                # The rebuilt fact only feeds the merge; the merged fact is the stored one.
-                return fact if fact is not None else df
-            if name in ("bronze_orders", "products_snapshot"):
-                return df
-            if name not in done:
-                done[name] = self.store.stage(name, df, ctx.run_id)
-            return done[name]
-        return keep
+            together(*([lambda: self._log_checks(run, ctx)] if scope.checks else []),
+                     lambda: self._log(ctx, "run_log", count_tables({name: run.table(name) for name in BUILD_TABLES})),
+                     lambda: self._log(ctx, "quarantine_trend", quarantine_summary(run)))
+
+    def _log(self, ctx: RunContext, name: str, rows: DataFrame) -> None:
+        """Add a run's rows to a lasting table; those of the same run are replaced."""
+        stamped = rows.select(F.lit(ctx.run_id).cast("bigint").alias("run_id"), F.lit(ctx.batch_id).alias("batch_id"), ctx.as_of_lit().alias("started_at"), "*")
+        self.store.append(name, stamped.coalesce(1), ctx.run_id, label=f"run={ctx.run_id}")
+
+    def _log_checks(self, run: RetailRun, ctx: RunContext) -> None:
+        tables, checks = suite_tables(run), all_checks(ctx)
+        stored = store_flagged_failures(tables, checks, f"{self.store.root}/_check_failures/run={ctx.run_id}-{ctx.attempt}")
+        self._log(ctx, "check_results", run_checks(tables, checks, stored))
+
+    def _keeper(self, ctx: RunContext):
+        """Stores each layer once per run. The fact is merged with the stored one instead, and what the scheduler keeps is its own."""
+        kept_apart = ("fct_order_items", "bronze_orders", "products_snapshot")
+        return lambda name, df: df if name in kept_apart else self.store.stage(name, df, ctx.run_id)
 
     def replay(self, runs: list[RunContext], stops: dict[tuple[int, int], str] | None = None) -> "ScheduledPipeline":
         """Run the schedule in order. ``stops`` maps (run_id, attempt) to a stage at which
@@ -229,6 +218,29 @@ class ScheduledPipeline:
                 continue
         return self
 
+    def restate(self, rebuilt: DataFrame, first: dt.date, last: dt.date) -> None:
+        """Bring the fact in line with ``rebuilt`` for every order that has a line dated from ``first`` to ``last`` in either.
+
+        All lines of such an order are replaced, whatever their date, or removed
+        if it has none any more. Only the months concerned are written, and daily
+        sales are renewed for the dates that changed. Until the commit at the end,
+        the old tables stay readable.
+        """
+        run_id, attempt = self.store.committed_runs[-1]
+        fact, in_period = self.store.current("fct_order_items"), F.col("order_date").between(F.lit(first), F.lit(last))
+        orders = fact.where(in_period).select("order_id").unionByName(rebuilt.where(in_period).select("order_id")).distinct()
+        orders = self.store.stage("restated_orders", orders, run_id)
+        dates = fact.join(orders, "order_id", "left_semi").select("order_date")
+        restated = self.store.replace_rows("fct_order_items", rebuilt.join(orders, "order_id", "left_semi"), run_id, ["order_id"], *FACT_CLUSTER, gone=orders)
+        daily = self.store.current("fct_daily_sales")
+        if daily is None:
+            self.store.stage("fct_daily_sales", fct_daily_sales(restated), run_id)
+        else:
+            dates = dates.unionByName(restated.join(orders, "order_id", "left_semi").select("order_date")).distinct()
+            renewed = fct_daily_sales(restated.join(dates, "order_date", "left_semi"))
+            self.store.stage("fct_daily_sales", daily.join(dates, "order_date", "left_anti").unionByName(renewed), run_id)
+        self.store.commit(run_id, attempt, self.store.last_as_of)
+
     def table(self, name: str) -> DataFrame | None:
         return self.store.current(name)
 

@@ -35,9 +35,15 @@ ORDER_ATTRIBUTES = [
     "promo_applied", "promo_code",
 ]
 AUDIT = ["_record_hash", "_source_system", "_loaded_at", "_batch_id"]
+PAYLOAD_COLUMNS = ["payload", "payload_text"]
 UNCATEGORIZED = "Uncategorized"
 
 
+def carried_columns(df: DataFrame, *known: list[str]) -> list[str]:
+    """Columns that joined the order feed later; they travel along to the fact as they are."""
+    return [c for c in df.columns if not any(c in columns for columns in known)]
+
+
 def _accepted(labelled: DataFrame) -> DataFrame:
     return labelled.filter(F.col(REASON).isNull())
 
@@ -51,16 +57,20 @@ def customer_order():
     )
 
 
+def clean_customers(df: DataFrame) -> DataFrame:
+    return conform_country_column(repair_email(clean_names(df, ["first_name", "last_name"]), "email"), "country")
+
+
+def customer_rules():
+    """Customer gate, first match wins."""
+    return [("missing_customer_id", F.col("customer_id").isNull()), ("unparseable_signup_date", F.col("signup_date").isNull())]
+
+
 def label_customers(bronze: DataFrame) -> DataFrame:
     """Newest version per customer id, cleaned and labelled. A newer bad version
     hides an older good one; null ids are each kept and rejected."""
     latest = dedupe_latest(bronze, ["customer_id"], customer_order())
-    cleaned = conform_country_column(repair_email(clean_names(latest, ["first_name", "last_name"]), "email"), "country")
-    cleaned = cleaned.select(*SILVER_CUSTOMER_COLUMNS, *AUDIT)
-    return label_failures(cleaned, [
-        ("missing_customer_id", F.col("customer_id").isNull()),
-        ("unparseable_signup_date", F.col("signup_date").isNull()),
-    ])
+    return label_failures(clean_customers(latest).select(*SILVER_CUSTOMER_COLUMNS, *AUDIT), customer_rules())
 
 
 def silver_customers(labelled: DataFrame) -> DataFrame:
@@ -123,7 +133,7 @@ def label_orders(bronze: DataFrame, accepted_customers: DataFrame, ctx: RunConte
         (truthy(json_field("payload", "$.promo.applied")) & promo_code.isNotNull()).alias("promo_applied"),
         promo_code.alias("promo_code"),
         item_count("payload", "$.items").alias("payload_item_count"),
-        "payload", "payload_text", "store_code", *AUDIT,
+        *PAYLOAD_COLUMNS, *carried_columns(bronze, ["order_id", "customer_id", "order_ts"], PAYLOAD_COLUMNS, AUDIT), *AUDIT,
     )
     flagged = flag_unknown_keys(extracted, accepted_customers.select("customer_id"), "customer_id")
     latest_allowed = F.date_add(ctx.as_of_date_lit(), ctx.future_order_tolerance_days)
@@ -165,7 +175,7 @@ def label_order_items(labelled_orders: DataFrame, accepted_products: DataFrame)
             "product_id": lambda v: json_whole_number(v, "$.product_id"),
             "quantity": lambda v: json_whole_number(v, "$.qty"),
         },
-        keep=["order_id", *ORDER_ATTRIBUTES, "_batch_id", "_loaded_at"],
+        keep=["order_id", *ORDER_ATTRIBUTES, *carried_columns(orders, SILVER_ORDER_COLUMNS, PAYLOAD_COLUMNS, AUDIT, [REASON]), "_batch_id", "_loaded_at"],
     )
     flagged = flag_unknown_keys(lines, accepted_products.select("product_id"), "product_id")
     return label_failures(flagged, item_rules()).drop("_unknown_key")

@@ -1,8 +1,8 @@
-"""Stored tables: full rebuilds, date-clustered facts, and run-versioned state.
+"""Stored tables: full rebuilds, month-clustered facts, and tables that change part by part between runs.
 
 Plain Parquet has no transactional merge and cannot overwrite a table it is
-reading, so every run writes the next state of a table to a new folder and
-then records a commit. Readers only follow committed folders: a run stopped
+reading, so a run writes new folders and then records a commit that names the
+folders of every table. Readers only follow committed folders: a run stopped
 midway leaves nothing visible, and rerunning it starts from the last commit.
 """
 
@@ -10,65 +10,124 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+MONTH_COLUMN = "order_month"
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Rebuild the table at ``path`` in full and return it read back from storage."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def write_clustered(
-    df: DataFrame, path: str, date_column: str, month_column: str = "order_month",
-    tie_columns: list[str] | None = None,
-) -> DataFrame:
-    """Write a fact partitioned by month and sorted by date within files.
-
-    Range partitioning on the date keeps each task's rows in one or two
-    months, so a month folder gets few files; date-range reads prune folders
-    by the month column and row groups by the date statistics.
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_month(df: DataFrame, date_column: str) -> DataFrame:
+    return df.withColumn(MONTH_COLUMN, F.trunc(F.col(date_column), "month"))
+
+
+def write_clustered(df: DataFrame, path: str, date_column: str, tie_columns: list[str]) -> DataFrame:
+    """Write a fact in one folder per month, sorted by date within files.
+
+    Date-range reads prune folders by the month and row groups by the date
+    statistics. Adaptive execution splits a month with much data over many files
+    and puts small months together in one task, without sampling the rows first.
     """
-    ordered = [date_column] + list(tie_columns or [])
-    clustered = (
-        df.withColumn(month_column, F.trunc(F.col(date_column), "month"))
-        .repartitionByRange(*ordered)
-        .sortWithinPartitions(month_column, *ordered)
-    )
-    clustered.write.mode("overwrite").partitionBy(month_column).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    clustered = with_month(df, date_column)
+    (clustered.hint("rebalance", MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN, date_column, *tie_columns)
+     .write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path))
+    return df.sparkSession.read.schema(clustered.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """The folders that hold a table: one for all of it, one for each load, or one for each month."""
+
+    schema: str
+    parts: dict[str, str]
+    by_month: bool = False
 
 
 class TableStore:
-    """Run-versioned tables under one root folder with a commit log.
+    """Tables under one root folder that change from run to run, with a commit log.
 
-    ``stage`` writes a table for a run into a fresh folder; ``commit``
-    records which folders a run produced with one atomic rename. ``current``
-    follows the latest commit only. The log holds one small record per run.
+    A run stages tables: ``stage`` replaces a table, ``append`` adds a part to it,
+    and ``replace_rows`` rewrites the months it touches. ``commit`` then records
+    the parts of all tables with one atomic rename. ``current`` follows the latest
+    commit only. The log holds one record per run.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._committed: dict[str, str] = {}
-        self._committed_runs: list[tuple[int, int]] = []
-        self._staged: dict[str, str] = {}
+        self._committed: dict[str, StoredTable] = {}
+        self.committed_runs: list[tuple[int, int]] = []
+        self._staged: dict[str, StoredTable] = {}
         self.last_as_of: str | None = None
 
-    def stage(self, name: str, df: DataFrame, run_id: int, partition_by: list[str] | None = None,
-              cluster_date: str | None = None, cluster_ties: list[str] | None = None) -> DataFrame:
-        path = f"{self.root}/{name}/run={run_id}-{uuid.uuid4().hex[:8]}"
-        if cluster_date:
-            out = write_clustered(df, path, cluster_date, tie_columns=cluster_ties)
-        else:
-            out = write_table(df, path, partition_by)
-        self._staged[name] = path
-        return out
+    # ---- writing -------------------------------------------------------------
+
+    def _new_folder(self, name: str, run_id: int) -> str:
+        return f"{self.root}/{name}/part={run_id}-{uuid.uuid4().hex[:8]}"
+
+    def stage(self, name: str, df: DataFrame, run_id: int) -> DataFrame:
+        """Replace the whole table."""
+        path = self._new_folder(name, run_id)
+        df.write.parquet(path)
+        return self._stage(name, StoredTable(df.schema.json(), {"": path}))
+
+    def append(self, name: str, df: DataFrame, run_id: int, label: str | None = None) -> DataFrame:
+        """Add a part to the table; a part of the same label is replaced. Older parts hold null in new columns."""
+        path = self._new_folder(name, run_id)
+        df.write.parquet(path)
+        before = self._committed.get(name)
+        parts = {**(before.parts if before else {}), label or path.rsplit("/", 1)[1]: path}
+        return self._stage(name, StoredTable(self._merged_schema(before, df), parts))
+
+    def stage_months(self, name: str, df: DataFrame, run_id: int, date_column: str, tie_columns: list[str]) -> DataFrame:
+        """Replace the whole table, in one part for each month."""
+        path = self._new_folder(name, run_id)
+        written = write_clustered(df, path, date_column, tie_columns)
+        return self._stage(name, StoredTable(written.schema.json(), self._months(path), by_month=True))
+
+    def replace_rows(self, name: str, fresh: DataFrame, run_id: int, keys: list[str], date_column: str, tie_columns: list[str],
+                     gone: DataFrame | None = None) -> DataFrame:
+        """Remove the rows whose keys are in ``gone`` (by default those of ``fresh``) and add ``fresh``.
+
+        Only months that lose or gain rows are read in full and written; the parts
+        of all others stay as they are. New columns of ``fresh`` are added, and
+        older rows hold null there; no column is dropped.
+        """
+        before, target = self._committed[name], self.current(name)
+        folder = f"{self.root}/_incoming/{name}-{uuid.uuid4().hex[:8]}"
+        fresh = write_table(with_month(fresh, date_column), f"{folder}/fresh")
+        gone = fresh.select(*keys) if gone is None else write_table(gone.select(*keys).distinct(), f"{folder}/gone")
+        lost = target.select(*keys, MONTH_COLUMN).join(gone, keys, "left_semi").select(MONTH_COLUMN)
+        months = [r[0] for r in lost.unionAll(fresh.select(MONTH_COLUMN)).distinct().collect()]
+        if not months:
+            return target
+        kept = target.where(F.col(MONTH_COLUMN).isin(months)).join(gone, keys, "left_anti")
+        path = self._new_folder(name, run_id)
+        write_clustered(kept.unionByName(fresh, allowMissingColumns=True), path, date_column, tie_columns)
+        touched = {f"{MONTH_COLUMN}={month}" for month in months}
+        parts = {label: old for label, old in before.parts.items() if label not in touched}
+        return self._stage(name, StoredTable(self._merged_schema(before, fresh), {**parts, **self._months(path)}, by_month=True))
+
+    def _merged_schema(self, before: StoredTable | None, df: DataFrame) -> str:
+        if before is None:
+            return df.schema.json()
+        schema = StructType.fromJson(json.loads(before.schema))
+        known = set(schema.names)
+        return StructType([*schema.fields, *[f for f in df.schema.fields if f.name not in known]]).json()
+
+    def _stage(self, name: str, table: StoredTable) -> DataFrame:
+        self._staged[name] = table
+        return self._read(name, table)
+
+    # ---- the commit log --------------------------------------------------------
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -76,12 +135,19 @@ class TableStore:
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         return root.getFileSystem(conf), jvm
 
+    def _months(self, path: str) -> dict[str, str]:
+        """The month folders written under ``path``."""
+        fs, jvm = self._fs()
+        names = [status.getPath().getName() for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path))]
+        return {name: f"{path}/{name}" for name in names if name.startswith(f"{MONTH_COLUMN}=")}
+
     def commit(self, run_id: int, attempt: int = 1, as_of: str | None = None) -> None:
         """Record the run's tables: write the record to a hidden file, then rename it
         into place, so a commit is either absent or complete."""
         tables = {**self._committed, **self._staged}
-        seq = len(self._committed_runs)
-        record = json.dumps({"seq": seq, "run_id": run_id, "attempt": attempt, "as_of": as_of, "tables": tables})
+        seq = len(self.committed_runs)
+        record = json.dumps({"seq": seq, "run_id": run_id, "attempt": attempt, "as_of": as_of,
+                             "tables": {name: vars(table) for name, table in tables.items()}})
         fs, jvm = self._fs()
         folder = f"{self.root}/_commits"
         tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{seq:06d}-{uuid.uuid4().hex[:8]}.tmp")
@@ -92,7 +158,7 @@ class TableStore:
         if not fs.rename(tmp, final):
             raise RuntimeError(f"could not commit run {run_id}: {final} exists")
         self._committed = tables
-        self._committed_runs.append((run_id, attempt))
+        self.committed_runs.append((run_id, attempt))
         self.last_as_of = as_of
         self._staged = {}
 
@@ -106,20 +172,39 @@ class TableStore:
         fs, jvm = self._fs()
         folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
         if not fs.exists(folder):
-            self._committed, self._committed_runs, self.last_as_of = {}, [], None
+            self._committed, self.committed_runs, self.last_as_of = {}, [], None
             return
         log = self.spark.read.text(f"{self.root}/_commits/*.json").collect()
         records = sorted((json.loads(r["value"]) for r in log), key=lambda r: r["seq"])
-        self._committed_runs = [(int(r["run_id"]), int(r["attempt"])) for r in records]
-        self._committed = records[-1]["tables"] if records else {}
+        self.committed_runs = [(int(r["run_id"]), int(r["attempt"])) for r in records]
+        self._committed = {name: StoredTable(**table) for name, table in records[-1]["tables"].items()} if records else {}
         self.last_as_of = records[-1].get("as_of") if records else None
 
     def is_committed(self, run_id: int) -> bool:
-        return any(r == run_id for r, _ in self._committed_runs)
+        return any(r == run_id for r, _ in self.committed_runs)
 
-    def current(self, name: str) -> DataFrame | None:
-        path = self._committed.get(name)
-        return self.spark.read.parquet(path) if path else None
+    # ---- reading ---------------------------------------------------------------
+
+    def _read(self, name: str, table: StoredTable) -> DataFrame:
+        schema = StructType.fromJson(json.loads(table.schema))
+        reader = self.spark.read.schema(schema)
+        if table.by_month:
+            reader = reader.option("basePath", f"{self.root}/{name}")
+        if not table.parts:
+            return self.spark.createDataFrame([], schema)
+        return reader.parquet(*table.parts.values()).select(*schema.names)
 
-    def path(self, name: str) -> str | None:
-        return self._committed.get(name)
+    def current(self, name: str) -> DataFrame | None:
+        """The table as last committed; None when there is none."""
+        table = self._committed.get(name)
+        return self._read(name, table) if table else None
+
+    def parts(self, name: str) -> dict[str, str]:
+        """The folders of the table's parts as last committed."""
+        return dict(self._committed[name].parts) if name in self._committed else {}
+
+    def create_views(self) -> list[str]:
+        """Make every committed table readable by its name in the session, as a temporary view."""
+        for name, table in self._committed.items():
+            self._read(name, table).createOrReplaceTempView(name)
+        return sorted(self._committed)
