@@ -15,6 +15,10 @@ from tidemark.llm import bpe, decontamination, near_duplicates, personal_data, t
 from tidemark.llm.jobs import read_table
 from tidemark.llm.scratch import stored
 
+PASSAGE_WORDS = 10
+# Runs of ASCII letters and digits and non-ASCII characters.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score under one half for toxicity; the classifier learns from the labelled documents."""
@@ -31,8 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without ten-word passages of the benchmark."""
-    leaked = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark")).where("n_hit > 0").select("doc_id")
+    """Documents without ten-word passages of the benchmark. Items of fewer words say too little to tell a document by."""
+    items = read_table(spark, tables_dir, "benchmark").where(F.regexp_count("text", F.lit(WORD)) >= PASSAGE_WORDS)
+    leaked = decontamination.find_contamination(docs, items, window=PASSAGE_WORDS).where("n_hit > 0").select("doc_id")
     return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
 
 
