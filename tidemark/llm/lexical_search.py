@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.hash_filter import hash_filter, may_hold
 from tidemark.llm.scratch import stored
 from tidemark.llm.words import LETTERS_AND_DIGITS, WordHashes
 
@@ -28,8 +29,6 @@ BLOCK_DOCUMENTS, BLOCK_POSTINGS = 16_384, 1_000_000
 GROUP_QUERIES = 256
 # Intervals looked at in one step of the search.
 STEP_INTERVALS = 256
-# The filter of query terms sent to every task has 16 bits a term, but at most 2^27 bits (16 MB); a fuller one only lets more other terms pass.
-MOST_FILTER_BITS = 27
 
 INDEX = "docs array<long>, lengths array<int>, terms array<long>, starts array<int>, places array<int>, counts array<int>"
 
@@ -46,15 +45,6 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0).take(pa.array(at)), pa.array(np.concatenate(found) if found else [], pa.int64())], names=["item", "term"])
 
 
-def _filter(terms: DataFrame, bits: int) -> np.ndarray:
-    """The low bits of the terms' hashes as a bitmap, folded to words of 64 bits by Spark."""
-    slot = F.col("term").bitwiseAND((1 << bits) - 1)
-    folded = terms.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(term & 63 as int))")).alias("bits")).toArrow()
-    out = np.zeros(1 << (bits - 6), np.int64)
-    out[folded["word"].to_numpy()] = folded["bits"].to_numpy()
-    return out.view(np.uint8)
-
-
 def _index(bitmap):
     """Packs documents into blocks of posting lists of the terms that the bitmap holds."""
     def pack(docs: list[int], lengths: list[int], terms: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
@@ -69,7 +59,6 @@ def _index(bitmap):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, hashes = bitmap.value, WordHashes()
-        mask = np.uint64(len(bits) * 8 - 1)
         docs, lengths, terms, counts, postings = [], [], [], [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -77,8 +66,7 @@ def _index(bitmap):
                 if not words:
                     continue
                 own = hashes.of(list(found))
-                slot = own & mask
-                held = ((bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+                held = may_hold(bits, own)
                 docs.append(doc)
                 lengths.append(len(words))
                 terms.append(own[held].view(np.int64))
@@ -205,10 +193,8 @@ def rank_documents(documents: DataFrame, items: DataFrame, *, id_column: str = "
     kind = items.schema[item_column].dataType.simpleString()
     asked = stored(items.select(F.col(item_column).alias("item"), F.col(item_text_column).cast("binary").alias("text"))
                    .mapInArrow(_query_terms, f"item {kind}, term long").distinct(), "query-terms")
-    vocabulary = asked.select("term").distinct()
-    bits = min(MOST_FILTER_BITS, max(6, (16 * vocabulary.count()).bit_length()))
     index = stored(documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("binary").alias("text"))
-                   .mapInArrow(_index(spark.sparkContext.broadcast(_filter(vocabulary, bits))), INDEX)
+                   .mapInArrow(_index(spark.sparkContext.broadcast(hash_filter(asked.select("term").distinct()))), INDEX)
                    .withColumn("block", F.monotonically_increasing_id()), "posting-lists")
 
     total = index.agg(F.sum(F.size("docs")).alias("documents"), F.sum(F.expr("aggregate(lengths, 0L, (a, n) -> a + n)")).alias("terms")).first()

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.hash_filter import hash_filter, may_hold
 from tidemark.llm.scratch import stored
 from tidemark.llm.words import WordHashes, grams, mix
 
@@ -159,12 +160,25 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterato
         yield rows
 
 
-def _sets(n: int):
+def _sets(n: int, wanted):
+    """N-gram sets of the documents whose hash (first column) the bitmap ``wanted`` may hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [ngram_set(text.as_py(), n, hashes).tobytes() for text in batch.column(batch.num_columns - 1)]
-            yield pa.record_batch([*batch.columns[:-1], pa.array(found, pa.binary())], names=[*batch.schema.names[:-1], "grams"])
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch.column(0).to_numpy())))
+            yield pa.record_batch([batch.column(1), pa.array([ngram_set(text.as_py(), n, hashes).tobytes() for text in batch.column(2)], pa.binary())], names=["id", "grams"])
+
+    return run
+
+
+def _shared_slices(wanted):
+    """Each document's slices that the bitmap ``wanted`` may hold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slices = batch.column(1).flatten()
+            owners = np.repeat(batch.column(0).to_numpy(), np.diff(batch.column(1).offsets.to_numpy()))
+            held = may_hold(wanted.value, slices.to_numpy())
+            yield pa.record_batch([pa.array(owners[held]), slices.filter(pa.array(held))], names=["id", "slice"])
 
     return run
 
@@ -235,8 +249,10 @@ def _join_cells(share: int):
 
 def _links(regions: DataFrame, documents: DataFrame, n: int, share: int) -> DataFrame:
     """Links between the documents of each region, enough to connect all that are connected."""
-    members = stored(regions.join(documents.select("id", "text"), "id").select("region", "id", "weight", "text")
-                     .mapInArrow(_sets(n), "region long, id long, weight long, grams binary"), "region-members")
+    # Few documents are in a region, so the others are left out before anything is shuffled.
+    wanted = documents.sparkSession.sparkContext.broadcast(hash_filter(regions.select(F.xxhash64("id").alias("hash"))))
+    sets = documents.select(F.xxhash64("id"), "id", "text").mapInArrow(_sets(n, wanted), "id long, grams binary")
+    members = stored(regions.join(sets, "id").select("region", "id", "weight", "grams"), "region-members")
     pivots = members.groupBy("region").agg(F.max(F.struct("weight", "id")).alias("top"), F.count("*").alias("members")).select(
         "region", F.col("top.id").alias("pivot"), "members")
     pivot_sets = pivots.join(members.select("region", F.col("id").alias("pivot"), F.col("grams").alias("pivot_grams")), ["region", "pivot"])
@@ -267,11 +283,14 @@ def slice_groups(described: DataFrame) -> DataFrame:
     Documents that agree on many slices meet in many groups; groups of the same
     documents are one. What documents share a slice is summed up before it is
     shuffled, and the sums are stored, so that the join can split a slice that
-    very many documents share.
+    very many documents share. Most slices are one document's own and are left
+    out before the join.
     """
     sliced = described.select("id", F.explode("slices").alias("slice"))
     shared = stored(sliced.groupBy("slice").agg(F.min("id").alias("least"), F.count("*").alias("members"), F.expr("bit_xor(xxhash64(id))").alias("all"))
                     .where("members > 1"), "shared-slices")
+    wanted = described.sparkSession.sparkContext.broadcast(hash_filter(shared.select("slice")))
+    sliced = described.select("id", "slices").mapInArrow(_shared_slices(wanted), "id long, slice long")
     return (sliced.join(shared, "slice").groupBy("id", F.xxhash64("least", "members", "all").alias("group"), "members").agg(F.min("least").alias("least")))
 
 
