@@ -4,6 +4,7 @@ import html
 import re
 
 import numpy as np
+import pytest
 
 from tests.conftest import data_dir
 from tests.llm.small import documents
@@ -129,6 +130,36 @@ def test_wrappers_tell_content_from_furniture(spark):
         assert page_texts(spark, [f"<div class='{name}'><article><header><h1>T</h1></header><p>x</p></article></div>"]) == {0: "T\nx"}
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<p data-x=it's>He said</p><p>Don't go</p>", "He said\nDon't go"),
+    ("<p>a</p><!--><p>b</p><!-- x --><p>c</p><!--->d<!-- <p>no</p> --!>", "a\nb\nc\nd"),
+    ("<p title=\"5\" tall\">First text</p>", "First text"),
+    ("<p title='a > b' alt=\"</p>\">x &lt;b&gt; y</p>", "x <b> y"),
+    ("<article><p class='notice-period'>Three months</p><div class=cookie-notice>no</div></article>", "Three months"),
+    ("<article><p>Short</p><div class='comments'><p>" + "A long answer. " * 50 + "</p></div></article>", "Short"),
+    ("<main><p>Story</p><article class=comment><p>Nice</p></article></main>", "Story"),
+    ("<article><p>Story</p><section><article><p>Nice</p></article></section></article>", "Story"),
+    ("<article><h1>T</h1><article><p>Story</p></article></article>", "T\nStory"),
+    ("<p>Story</p><div class=comments data-u=/x/><p>Nice</p></div>", "Story"),
+    ("<div data-class=comments title='class=ad'>Story</div><div id=disqus_thread>no</div>", "Story"),
+    ("<head><title>no</title><meta charset=utf-8><body><p class=notice>no<div>Story<svg/> goes</div> on", "Story goes\non"),
+    ("<script>if (a<b) {'</p>'}</script ><title-card>Story</title-card><form>no</form>", "Story"),
+    ("<form><article><div class=post-header><h1>T</h1></div>a < b</ >c<br/>d</article></form>", "T\na < bc d"),
+    ("<ul><li>a<li><p>b<li>c</ul>" + "<div>" * 3000 + "deep", "a\nb\nc\ndeep"),
+])
+def test_pages_are_read_by_the_rules_of_html(page, text):
+    assert pages.read_page(page) == text
+
+
+def test_pages_without_rows_repeated_and_long(spark):
+    schema = "page_id long, url string, html string, text int, host int, wrapper int"
+    assert pages.extract_texts(spark.createDataFrame([], schema)).count() == 0
+    long = "<article>" + "<p>word &amp; word</p>" * 50_000 + "</article>"
+    rows = [(1, "http://h/", long, 1, 1, 1)] * 2 + [(None, None, "<p>x</p>", None, None, None)]
+    got = sorted((r.page_id or 0, r.text) for r in pages.extract_texts(spark.createDataFrame(rows, schema)).collect())
+    assert got == [(0, "x")] + [(1, "\n".join(["word & word"] * 50_000))] * 2
+
+
 def test_top_products_equal_brute_force_with_ties(spark):
     rng = np.random.default_rng(3)
     vectors = np.concatenate([rng.integers(-90, 90, (150, 8)), np.tile(rng.integers(-90, 90, (1, 8)), (20, 1))])
