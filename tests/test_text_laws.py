@@ -51,6 +51,11 @@ def test_clean_name_ignores_case_and_surrounding_spaces(spark):
     assert evaluate(spark, variants, clean_name) == base + base
 
 
+def test_clean_name_keeps_greek_and_turkish_letters(spark):
+    values = ["ΝΙΚΟΣ", "νικοσ", "νικος", "ΣΑΣ-ΝΙΚΟΣ Σ", "İPEK", "ipek", "yıldız"]
+    assert evaluate(spark, values, clean_name) == ["Νικος"] * 3 + ["Σας-Νικος Σ", "Ipek", "Ipek", "Yıldız"]
+
+
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}")
 
 

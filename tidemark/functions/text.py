@@ -65,8 +65,11 @@ def clean_name(c) -> Column:
 
     Words break at whitespace, hyphens and other punctuation but not at
     apostrophes: ``mara-lin`` gives ``Mara-Lin`` and ``o'velk`` gives ``O'velk``.
+    The case of the input makes no difference, and every letter stays one letter.
     """
-    pieces = F.split(F.lower(F.trim(_col(c))), WORD_BREAK)
+    # A dotted capital I would become two characters, and Greek has two small sigmas, one of them for the ends of words.
+    lowered = F.translate(F.lower(F.translate(F.trim(_col(c)), "İ", "i")), "ς", "σ")
+    pieces = F.split(F.regexp_replace(lowered, r"(?<=\p{L})σ(?![\p{L}\p{M}])", "ς"), WORD_BREAK)
     return F.when(_col(c).isNotNull(), F.array_join(F.transform(pieces, _capitalise_first), ""))
 
 
