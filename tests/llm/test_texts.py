@@ -85,6 +85,16 @@ def test_licences_in_other_spellings(spark):
     assert got == {1: ("ISC", ["ISC"]), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_licences_under_any_holder_and_by_identifier(spark):
+    mit = next(text for name, text in licences.KNOWN if name == "MIT" and "\n" in text)
+    rows = [(1, "Copyright Jane Doe\n\n" + mit), (2, "Copyright: Doe & Sons\nAll rights reserved.\n" + mit), (3, "// SPDX-License-Identifier: MIT\nint x;"),
+            (4, "x\n# SPDX-License-Identifier: GPL-2.0+\n"), (5, "x\n/* SPDX-License-Identifier: LGPL-2.1-or-later */"), (6, "SPDX-License-Identifier: none"),
+            (7, "word " * 300_000 + "\nReleased under the MIT License.")]
+    got = sorted((r.doc_id, r.whole_text, r.licences) for r in licences.scan_licences(documents(spark, rows)).collect())
+    assert got == [(1, "MIT", ["MIT"]), (2, "MIT", ["MIT"]), (3, None, ["MIT"]), (4, None, ["GPL-2.0"]), (5, None, ["LGPL-2.1"]), (6, None, []), (7, None, ["MIT"])]
+    assert licences.scan_licences(documents(spark, [])).count() == 0
+
+
 def test_whole_licences_are_found(spark):
     whole = {path.stem: path.read_text(encoding="utf-8") for path in licences.TEXTS.glob("*.txt")}
     assert len(whole) == 16

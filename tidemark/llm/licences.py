@@ -47,6 +47,15 @@ SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
 ]
 
 
+#: Identifiers that source files name in a line such as "SPDX-License-Identifier: MIT". GNU ones may go on with "-only", "-or-later" or "+".
+IDENTIFIERS = """0BSD AFL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0
+EUPL-1.2 ISC MIT MIT-0 MPL-1.1 MPL-2.0 NCSA OFL-1.1 PostgreSQL Unlicense WTFPL Zlib""".split()
+GNU_IDENTIFIERS = "AGPL-3.0 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0".split()
+
+# Lines that name who holds the copyright, with or without a year. The words left out follow "copyright" where a licence's own text breaks into lines.
+_HOLDER_LINE = (r"^[\s\p{Punct}]*(?:copyright\s*(?:\(c\)|©|[0-9])|copyright:?\s+(?!(?:also|and|are|disclaimers?|doctrines|holders?|if|in|interests?|is|laws?|licen[cs]es?|like"
+                r"|lines?|notices?|of|on|or|owners?|ownership|patent|permission|protection|resulting|statements?|the|those|to|treaty)\b)\p{L}|\(c\)\s|©|all rights reserved).*$")
+
 #: Whole licence texts, named by identifier; what follows "+" tells texts of one licence apart.
 TEXTS = Path(__file__).with_name("licence_texts")
 #: Titles that often stand above texts that have none of their own.
@@ -77,13 +86,14 @@ def known_texts() -> list[tuple[str, str]]:
     """Common notices and whole licence texts, as (licence, text)."""
     whole = [(licence, text) for licence, text in KNOWN if "\n" in text]
     whole += [(path.stem.split("+")[0], path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
-    return KNOWN + [(licence, form) for licence, text in whole for form in sorted(_versions(licence, text))]
+    tags = [(name, name) for name in IDENTIFIERS] + [(name, name + end) for name in GNU_IDENTIFIERS for end in ("", "-only", "-or-later")]
+    return KNOWN + [(licence, f"SPDX-License-Identifier: {tag}") for licence, tag in tags] + [(licence, form) for licence, text in whole for form in sorted(_versions(licence, text))]
 
 
 def _plain_lines(text: Column) -> Column:
     """Lines in lower case with one space for every run of punctuation and white space; copyright lines and empty ones are left out."""
     def plain(line: Column) -> Column:
-        kept = F.regexp_replace(line, r"(?m)^[\s\p{Punct}]*(?:copyright\s*(?:\(c\)|©|[0-9])|\(c\)\s|©|all rights reserved).*$", " ")
+        kept = F.regexp_replace(line, _HOLDER_LINE, " ")
         return F.trim(F.regexp_replace(kept, r"[\s\p{Punct}\p{Pd}\p{Pi}\p{Pf}]+", " "))
 
     return F.filter(F.transform(F.split(F.lower(text), "\n"), plain), lambda line: line != "")
