@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.small import documents
-from tidemark.llm import lexical_search
+from tidemark.llm import lexical_search, vector_search
 from tidemark.llm.learned_partitions import fit_router, nearest_neighbours, unit
 from tidemark.llm.lexical_search import PostingLists, rank_documents
 
@@ -107,3 +107,17 @@ def test_router_needs_few_partitions_where_vectors_are_clustered():
     rng = np.random.default_rng(4)
     clustered = unit(np.repeat(rng.normal(size=(20, 32)), 100, axis=0) + 0.2 * rng.normal(size=(2000, 32)))
     assert fit_router(clustered, 20, 0.95).probes <= 5
+
+
+def test_pairs_of_vector_blocks_never_pass_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 40)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 8)
+    vectors = np.random.default_rng(3).integers(-99, 99, (400, 6))
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "id long, vector array<long>")
+    found = vector_search.top_products(rows, F.col("id") % 10 == 0, 5)
+    got = sorted(tuple(r) for r in found.collect())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "BroadcastExchange" not in plan
+    scores = vectors @ vectors.T
+    nearest = {q: sorted((-int(scores[q, i]), i) for i in range(400) if i != q)[:5] for q in range(0, 400, 10)}
+    assert got == [(q, rank, i, -score) for q, best in nearest.items() for rank, (score, i) in enumerate(best, 1)]

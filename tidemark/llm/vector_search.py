@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 512
 DEPTHS = (1 / 8, 1 / 2, 1)  # shares of the lists read before bounds are compared
+VECTOR_PARTS, QUERY_PARTS = 96, 16  # at most so many partitions of blocks; each pair of partitions is one task
 
 
 def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -74,12 +75,13 @@ def _search(k: int):
     return run
 
 
-def _blocks(vectors: DataFrame, size: int, names: tuple[str, str, str]) -> tuple[DataFrame, int]:
-    """Pack vectors into blocks of about ``size`` rows, all of a block in one row."""
+def _blocks(vectors: DataFrame, size: int, parts: int, names: tuple[str, str]) -> DataFrame:
+    """Pack vectors into blocks of about ``size`` rows, all of a block in one row, in at most ``parts`` partitions."""
     count = max(1, -(-vectors.count() // size))
-    block, ids, packed = names
-    rows = vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(count)).alias(block)).agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
-    return rows.select(block, F.col("rows.id").alias(ids), F.col("rows.vector").alias(packed)), count
+    ids, packed = names
+    placed = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count))).repartition(min(count, parts), "block")
+    rows = placed.groupBy("block").agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
+    return rows.select(F.col("rows.id").alias(ids), F.col("rows.vector").alias(packed))
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -90,15 +92,19 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     Returns ``query``, ``rank`` (from 1), ``id`` and ``score``; ties go to the
     smaller id, and queries with fewer than ``k`` others return those they have.
     Null vectors take no part.
+
+    Every block of queries meets every block of vectors. Tasks read the blocks
+    of both sides from one shuffle, so neither side is copied for the other's
+    blocks, and none passes through the driver.
     """
     usable = vectors.where("vector is not null").select("id", "vector", F.size("vector").alias("width"))
     found = None
     for (width,) in usable.select("width").distinct().collect():  # lengths of vectors, usually one
         own = usable.where(F.col("width") == width)
-        candidates, blocks = _blocks(own, BLOCK_VECTORS, ("block", "ids", "vectors"))
-        queries, _ = _blocks(own.where(is_query), BLOCK_QUERIES, ("query_block", "query_ids", "queries"))
-        sent = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-        part = sent.join(candidates, "block").select("query_ids", "queries", "ids", "vectors").mapInArrow(_search(k), "query long, id long, score long")
+        candidates = _blocks(own, BLOCK_VECTORS, VECTOR_PARTS, ("ids", "vectors"))
+        queries = _blocks(own.where(is_query), BLOCK_QUERIES, QUERY_PARTS, ("query_ids", "queries"))
+        pairs = queries.hint("shuffle_replicate_nl").crossJoin(candidates)
+        part = pairs.mapInArrow(_search(k), "query long, id long, score long")
         found = part if found is None else found.unionByName(part)
     if found is None:
         return vectors.sparkSession.createDataFrame([], "query long, rank int, id long, score long")
