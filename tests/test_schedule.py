@@ -1,5 +1,6 @@
 """Scheduled runs over a small made-up feed: restarts, reruns and full refreshes."""
 
+import threading
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from tests.conftest import make_feeds, ts
 from tidemark.context import schedule
 from tidemark.plans.schedule import BRONZE_ONLY, CUSTOMERS_ONLY, FACT_ONLY, ScheduledPipeline, replay_stops, visible_full_build
 from tidemark.sources.feeds import Feeds
+from tidemark.sources.tables import TableStore
 
 # Made-up feed: late rows, a replay, a correction and one far-future order.
 CUSTOMERS = [("7", "ann", "lee", "a@b.co", "US", "2023-01-01", "2023-01-01 00:00:00", "c", ts("2023-01-01 00:00:00"))]
@@ -183,3 +185,45 @@ def test_persisted_customer_history_equals_single_pass_history(spark, feeds, tmp
     assert rows(persisted) == rows(customer_history(own.customers, runs))
     found = [(r["country_code"], str(r["valid_from"])[:7], str(r["valid_to"])[:7]) for r in persisted.where("customer_id = 8").orderBy("valid_from").collect()]
     assert found == [("US", "2023-02", "2023-04"), ("DE", "2023-05", "None")]
+
+
+def test_replayed_runs_overlap_and_leave_what_runs_one_by_one_leave(spark, feeds, tmp_path, monkeypatch):
+    runs, second_has_orders, overlapped, stage, commit = schedule(feeds.runs), threading.Event(), [], TableStore._stage, TableStore.commit
+    single = ScheduledPipeline(spark, feeds, str(tmp_path / "single"), FACT_ONLY)
+    while single.run_next(runs):
+        pass
+
+    def staged(store, name, table):
+        out = stage(store, name, table)
+        if name == "bronze_orders" and store.last_as_of == str(runs[0].as_of):
+            second_has_orders.set()
+        return out
+
+    def committed(store, run_id, *rest):
+        if run_id == runs[0].run_id:
+            overlapped.append(second_has_orders.wait(60))
+        return commit(store, run_id, *rest)
+
+    monkeypatch.setattr(TableStore, "_stage", staged)
+    monkeypatch.setattr(TableStore, "commit", committed)
+    replayed = ScheduledPipeline(spark, feeds, str(tmp_path / "replayed"), FACT_ONLY).replay(runs)
+    assert overlapped == [True] and replayed.store.committed_runs == single.store.committed_runs
+    for name in ["bronze_orders", "fct_order_items", "products_snapshot"]:
+        assert rows(replayed.table(name).drop("payload")) == rows(single.table(name).drop("payload"))
+
+
+def test_a_failed_run_stops_those_after_it_and_leaves_the_last_commit(spark, feeds, tmp_path, monkeypatch):
+    runs, merge = schedule(feeds.runs), ScheduledPipeline._merge_fact
+
+    def failing(self, prev, mark, rebuilt, ctx):
+        if ctx.run_id == runs[1].run_id:
+            raise ValueError("full disk")  # made up for this test
+        return merge(self, prev, mark, rebuilt, ctx)
+
+    monkeypatch.setattr(ScheduledPipeline, "_merge_fact", failing)
+    pipeline = ScheduledPipeline(spark, feeds, str(tmp_path), FACT_ONLY)
+    with pytest.raises(ValueError, match="full disk"):
+        pipeline.replay(runs)
+    assert pipeline.store.committed_runs == [(1, 1)] and pipeline.table("fct_order_items").count() == 2
+    monkeypatch.setattr(ScheduledPipeline, "_merge_fact", merge)
+    assert pipeline.replay(runs).store.committed_runs == [(run.run_id, run.attempt) for run in runs]
