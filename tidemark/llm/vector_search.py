@@ -79,9 +79,8 @@ def _blocks(vectors: DataFrame, size: int, parts: int, names: tuple[str, str]) -
     """Pack vectors into blocks of about ``size`` rows, all of a block in one row, in at most ``parts`` partitions."""
     count = max(1, -(-vectors.count() // size))
     ids, packed = names
-    placed = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count))).repartition(min(count, parts), "block")
-    rows = placed.groupBy("block").agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
-    return rows.select(F.col("rows.id").alias(ids), F.col("rows.vector").alias(packed))
+    rows = vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(count)).alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
+    return rows.select(F.col("rows.id").alias(ids), F.col("rows.vector").alias(packed)).coalesce(min(count, parts))
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
