@@ -137,13 +137,16 @@ def test_a_run_writes_only_the_parts_it_touches(spark, tmp_path):
     assert sorted(r["order_id"] for r in p.table("fct_order_items").collect()) == [1, 2, 3, 4, 5]
 
 
-def test_a_run_reads_only_new_payloads_and_leaves_what_a_whole_rebuild_gives(spark, tmp_path):
+def test_a_run_reads_only_new_payloads_and_leaves_what_a_whole_rebuild_gives(spark, tmp_path, monkeypatch):
     # Made-up orders: one corrected after its first load, one without an id, one with a broken payload.
     late = order("2", "2023-02-01 01:00:00", "2023-02-02 00:00:00", qty=9, channel="app")
     broken = ("8", "7", "2023-02-10 00:00:00", "{", None, "o", ts("2023-02-10 01:00:00"))
     orders = [order("1", "2023-01-10 00:00:00", "2023-01-10 01:00:00"), order("2", "2023-01-31 23:00:00", "2023-01-31 23:30:00"), late,
               order(None, "2023-01-12 00:00:00", "2023-01-12 01:00:00"), order("3", "2023-02-11 00:00:00", "2023-02-11 01:00:00"), broken]
+    orders.append(order("9", "2022-12-15 00:00:00", "2022-12-15 01:00:00"))
     runs = [(i, f"b{i}", ts(f"2023-0{i + 1}-01 00:00:00"), "incremental", 1, "succeeded") for i in (1, 2)]
+    summed_up = []
+    monkeypatch.setattr("tidemark.plans.schedule.fct_daily_sales", lambda fact: summed_up.append(fact) or fct_daily_sales(fact))
     feeds = make_feeds(spark, CUSTOMERS, PRODUCTS, orders, runs)
     first, second = schedule(feeds.runs)
     p = ScheduledPipeline(spark, feeds, str(tmp_path), FULL_WITHOUT_CHECKS)
@@ -154,8 +157,9 @@ def test_a_run_reads_only_new_payloads_and_leaves_what_a_whole_rebuild_gives(spa
     whole = RetailRun(spark, feeds.visible_at(second.as_of), second, history=p.table("products_snapshot"), bronze_orders=p.table("bronze_orders"))
     for name in ["silver_orders", "silver_order_items", "silver_quarantine"]:
         assert rows(p.table(name)) == rows(whole.table(name))
-    assert {r["order_id"]: r["order_channel"] for r in p.table("silver_orders").collect()} == {1: "web", 2: "app", 3: "web"}
+    assert {r["order_id"]: r["order_channel"] for r in p.table("silver_orders").collect()} == {1: "web", 2: "app", 3: "web", 9: "web"}
     assert rows(p.table("fct_daily_sales")) == rows(fct_daily_sales(p.table("fct_order_items")))
+    assert {str(r[0]) for r in summed_up[-1].select("order_month").distinct().collect()} == {"2023-01-01", "2023-02-01"}
 
 
 def test_every_load_logs_checks_sizes_and_rejects_and_a_stopped_one_repeats(spark, feeds, tmp_path):
