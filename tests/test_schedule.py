@@ -256,3 +256,17 @@ def test_a_failed_run_stops_those_after_it_and_leaves_the_last_commit(spark, fee
     assert pipeline.store.committed_runs == [(1, 1)] and pipeline.table("fct_order_items").count() == 2
     monkeypatch.setattr(ScheduledPipeline, "_merge_fact", merge)
     assert pipeline.replay(runs).store.committed_runs == [(run.run_id, run.attempt) for run in runs]
+
+
+def test_restating_builds_the_rebuilt_fact_once(spark, feeds, tmp_path):
+    runs, built = schedule(feeds.runs), spark.sparkContext.accumulator(0)
+    p = ScheduledPipeline(spark, feeds, str(tmp_path), FACT_ONLY).replay(runs[:1])
+    rebuilt = visible_full_build(spark, feeds, runs[0], p.table("products_snapshot")).fct_order_items
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    p.restate(rebuilt.mapInArrow(counted, rebuilt.schema), ts("2023-01-01 00:00:00").date(), ts("2023-01-31 00:00:00").date())
+    assert built.value == rebuilt.count() == 2
