@@ -36,6 +36,14 @@ def rows(df):
     return sorted(map(str, df.collect()))
 
 
+def test_newest_orders_in_one_step_equal_those_of_the_stored_table(spark):
+    raw = made_up_orders(spark)
+    stored = silver.read_orders(bronze.bronze_orders(raw, CONTEXT))
+    direct = silver.read_payloads(bronze.newest_bronze_orders(raw, CONTEXT))
+    assert rows(direct.select(*stored.columns)) == rows(stored) and direct.count() == 7
+    assert plan_text(direct).count("Exchange") == 1
+
+
 def test_orders_of_the_lookback_window_need_no_join(spark):
     orders = bronze.bronze_orders(made_up_orders(spark), CONTEXT)
     window = orders_in_window(orders, ts("2023-01-14 00:00:00"))
