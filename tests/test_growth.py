@@ -76,3 +76,17 @@ def test_hashes_are_shuffled_as_bytes_and_stored_as_text(spark, tmp_path):
     df = spark.range(5).select("id", F.md5(F.col("id").cast("string")).alias("key"), F.lit(dt.date(2023, 1, 1)).alias("day"))
     df = df.unionByName(df.limit(1).withColumn("key", F.lit(None).cast("string")))
     assert rows(write_clustered(df, str(tmp_path / "t"), "day", ["id"], ("key",)).select(*df.columns)) == rows(df)
+
+
+def test_payloads_are_parsed_once(spark):
+    raw = made_up_orders(spark)
+    orders = silver.read_payloads(bronze.newest_bronze_orders(raw, CONTEXT)).where("well_formed and order_channel = 'other'")
+    carts = approx_distinct_carts(raw)
+    for df in (orders.select("order_id", F.explode("items")), carts):
+        assert sum("end of text" in line for line in plan_text(df).splitlines()) == 1
+
+
+def test_carts_count_only_texts_in_objects(spark):
+    payloads = ['{"cart_id": "a"}', '{"cart_id": "a"}', '{"cart_id": "b"}', '{"cart_id": 5}', '[{"cart_id": "c"}]', '"cart_id"', "{", None, '{"cart_id": null}']
+    raw = spark.createDataFrame([("1", "7", None, p, None, "o", ts("2023-01-11 00:00:00")) for p in payloads], RAW_ORDERS)
+    assert [r["est_carts"] for r in approx_distinct_carts(raw).collect()] == [2]

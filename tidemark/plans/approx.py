@@ -18,15 +18,11 @@ def approx_daily_customers(fact: DataFrame, lg_nominal_entries: int = 12) -> Dat
 def approx_distinct_carts(raw_orders: DataFrame, lg_nominal_entries: int = 16) -> DataFrame:
     """Estimated distinct cart ids per ingestion month, from payloads that are JSON objects
     with a text ``cart_id`` (exact up to 65,536 per month, about 0.4% error beyond)."""
-    payload = parse_json("payload")
-    cart = F.try_variant_get(payload, "$.cart_id", "variant")
-    carts = raw_orders.select(
-        F.trunc(F.col("_ingested_at"), "month").alias("ingest_month"),
-        F.when(
-            F.schema_of_variant(payload).startswith("OBJECT") & (F.schema_of_variant(cart) == "STRING"),
-            F.variant_get(cart, "$", "string"),
-        ).alias("cart_id"),
-    ).filter(F.col("cart_id").isNotNull())
+    month = F.trunc(F.col("_ingested_at"), "month").alias("ingest_month")
+    # Only an object has a value at this path. The filter stays behind the generator, so a payload is parsed once.
+    found = raw_orders.select(month, F.explode(F.array(F.try_variant_get(parse_json("payload"), "$.cart_id", "variant"))).alias("cart"))
+    carts = found.select("ingest_month", F.when(F.schema_of_variant("cart") == "STRING", F.try_variant_get("cart", "$", "string")).alias("cart_id")).filter(
+        F.col("cart_id").isNotNull())
     return approx_distinct(carts, ["ingest_month"], "cart_id", lg_nominal_entries, "est_carts")
 
 
