@@ -90,3 +90,13 @@ def test_carts_count_only_texts_in_objects(spark):
     payloads = ['{"cart_id": "a"}', '{"cart_id": "a"}', '{"cart_id": "b"}', '{"cart_id": 5}', '[{"cart_id": "c"}]', '"cart_id"', "{", None, '{"cart_id": null}']
     raw = spark.createDataFrame([("1", "7", None, p, None, "o", ts("2023-01-11 00:00:00")) for p in payloads], RAW_ORDERS)
     assert [r["est_carts"] for r in approx_distinct_carts(raw).collect()] == [2]
+
+
+def test_the_forecast_reads_stored_daily_sales(spark, monkeypatch):
+    from tests.conftest import data_dir
+    from tidemark import jobs
+
+    given = []
+    monkeypatch.setattr("tidemark.plans.forecast.daily_revenue_forecast", lambda daily: given.append(daily) or daily_revenue_forecast(daily))
+    assert not jobs.daily_revenue_forecast(spark, data_dir("sf0.001")).isEmpty()
+    assert "Join" not in plan_text(given[0])

@@ -687,4 +687,4 @@ def approx_top_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Next 28 days of gross revenue per channel, with a band, from the daily sales history."""
     from tidemark.plans.forecast import daily_revenue_forecast as run_it
-    return run_it(retail_run(spark, feeds_dir).fct_daily_sales)
+    return run_it(stored_table(spark, feeds_dir, "fct_daily_sales"))
