@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import RAW_ORDERS, ts
 from tests.test_plans import plan_text
 from tidemark.context import RunContext
+from tidemark.functions import surrogate_key
 from tidemark.plans import bronze, silver
 from tidemark.plans.approx import approx_distinct_carts
 from tidemark.plans.forecast import daily_revenue_forecast
@@ -72,10 +73,12 @@ def test_marks_never_miss_a_match(spark):
     assert marked.where("id % 7 = 0 and not touched").isEmpty() and counts[True] < 3_000
 
 
-def test_hashes_are_shuffled_as_bytes_and_stored_as_text(spark, tmp_path):
+def test_hashes_are_made_again_or_shuffled_as_bytes_and_stored_as_text(spark, tmp_path):
     df = spark.range(5).select("id", F.md5(F.col("id").cast("string")).alias("key"), F.lit(dt.date(2023, 1, 1)).alias("day"))
     df = df.unionByName(df.limit(1).withColumn("key", F.lit(None).cast("string")))
-    assert rows(write_clustered(df, str(tmp_path / "t"), "day", ["id"], ("key",)).select(*df.columns)) == rows(df)
+    df = df.withColumn("own", surrogate_key(df, ["id", "day"]))
+    stored = write_clustered(df, str(tmp_path / "t"), "day", ["id"], {"own": ["id", "day"], "key": []})
+    assert rows(stored.select(*df.columns)) == rows(df)
 
 
 def test_payloads_are_parsed_once(spark):
