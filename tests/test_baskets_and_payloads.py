@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tidemark.plans.analytics import products_bought_together, revenue_by_country, store_sales
-from tidemark.plans.payloads import payload_shapes
+from tidemark.plans.payloads import _value_type, payload_shapes
 
 
 def test_pairs_equal_brute_force_with_one_huge_basket_and_a_best_seller(spark):
@@ -62,6 +62,11 @@ def test_payload_shapes_equal_a_recursive_walk(spark):
     assert len(found) == len(counts)
 
 
+def test_the_type_of_a_value_is_found_by_reading_it_once(spark):
+    values = spark.createDataFrame([("[1, {}]",)], "text string").select(F.parse_json("text").alias("v"))
+    assert values.select(_value_type(F.col("v")).alias("t"))._jdf.queryExecution().analyzed().toString().count("schema_of_variant") == 1
+
+
 def test_revenue_by_country_falls_back_to_the_first_version_and_the_dimension(spark):
     ts = dt.datetime
     fact = spark.createDataFrame([

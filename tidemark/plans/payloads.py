@@ -13,13 +13,14 @@ from tidemark.sources.tables import write_table
 
 # Levels of nesting followed in one job; deeper payloads go on in the next.
 LEVELS = 4
+# Types of variants that are not numbers.
+JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "OBJECT": "object", "ARRAY": "array"}
 
 
 def _value_type(value: Column) -> Column:
-    """JSON type of a variant."""
-    kind = F.schema_of_variant(value)
-    return (F.when(kind == "VOID", "null").when(kind == "BOOLEAN", "boolean").when(kind == "STRING", "string")
-            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+    """JSON type of a variant. Its schema is made once, as making it reads all of the value."""
+    names = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
+    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
 
 def _children(node: Column) -> Column:
@@ -35,6 +36,11 @@ def _typed(nodes: Column) -> Column:
     return F.transform(nodes, lambda n: F.struct(n.path.alias("path"), n.value.alias("value"), _value_type(n.value).alias("json_type")))
 
 
+def _shape(json_type: Column, path: Column) -> Column:
+    """Type and path in one text: equal texts in an array are found by hashing, equal structs by comparing all pairs."""
+    return F.concat(json_type, F.lit(" "), path)
+
+
 def payload_shapes(payloads: DataFrame, text: Column, month: Column) -> DataFrame:
     """Per month, every path and value type found in JSON texts, with the number of texts that hold it.
 
@@ -48,21 +54,22 @@ def payload_shapes(payloads: DataFrame, text: Column, month: Column) -> DataFram
     spark = payloads.sparkSession
     parsed = payloads.select(month.alias("month"), text.alias("text"), parse_json(text).alias("value"))
     whole = F.when(F.col("text").isNull(), "missing").when(F.col("value").isNull(), "invalid").otherwise(_value_type(F.col("value")))
-    root = F.struct(F.lit("$").alias("path"), F.col("value"), whole.alias("json_type"))
-    level = parsed.select("month", F.array(root).alias("nodes"), F.array(F.struct(F.lit("$").alias("path"), whole.alias("json_type"))).alias("seen"))
+    root = F.struct(F.lit("$").alias("path"), F.col("value"), F.col("json_type"))
+    level = parsed.select("month", "value", whole.alias("json_type")).select("month", F.array(root).alias("nodes"), F.array(_shape(F.col("json_type"), F.lit("$"))).alias("seen"))
     done, workspace = [], new_workspace(spark, "payload-shapes")
     while True:
         for _ in range(LEVELS):
             level = level.select("month", _typed(F.flatten(F.transform("nodes", _children))).alias("nodes"), "seen")
-            found = F.transform("nodes", lambda n: F.struct(n.path.alias("path"), n.json_type.alias("json_type")))
-            level = level.select("month", "nodes", F.array_distinct(F.concat("seen", found)).alias("seen"))
-        level = write_table(level, f"{workspace}/{len(done)}")
+            found = F.array_distinct(F.transform("nodes", lambda n: _shape(n.json_type, n.path)))
+            level = level.select("month", F.filter("nodes", lambda n: n.json_type.isin("object", "array")).alias("nodes"), F.concat("seen", found).alias("seen"))
+        level = write_table(level.withColumn("seen", F.array_distinct("seen")), f"{workspace}/{len(done)}")
         done.append(level.where(F.size("nodes") == 0).select("month", "seen"))
         level = level.where(F.size("nodes") > 0)
         if level.isEmpty():
             break
-    every = reduce(DataFrame.unionAll, done)
-    counts = every.select("month", F.inline("seen")).groupBy("month", "path", "json_type").agg(F.count("*").alias("rows_seen"))
+    shapes = reduce(DataFrame.unionAll, done).select("month", F.explode("seen").alias("shape")).groupBy("month", "shape").agg(F.count("*").alias("rows_seen"))
+    json_type = F.substring_index("shape", " ", 1)
+    counts = shapes.select("month", F.expr("substring(shape, length(substring_index(shape, ' ', 1)) + 2)").alias("path"), json_type.alias("json_type"), "rows_seen")
     in_month = F.sum(F.when(F.col("path") == "$", F.col("rows_seen"))).over(Window.partitionBy("month"))
     share = F.round(F.col("rows_seen").cast("decimal(20,0)") * 100 / in_month.cast("decimal(20,0)"), 2).cast("decimal(5,2)")
     first = F.min("month").over(Window.partitionBy("path", "json_type"))
